@@ -99,25 +99,28 @@ def explode_vids(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     return df.select(*keep, F.explode("vids").alias("vid"))
 
 
-def usable_sightings(records: DataFrame, keys: Sequence[str], zone: str | None = None) -> DataFrame:
+def usable_sightings(
+    records: DataFrame, keys: Sequence[str], zone: str | None = None, dedupe: bool = True
+) -> DataFrame:
     """Sightings of distinct ok records with a usable time, with the columns ``keys``.
 
     ``keys`` may name vid plus any field column (camera_id, org_ids,
-    capture_time, capture_seconds, capture_ts, mmdd).
+    capture_time, capture_seconds, capture_ts, mmdd). ``dedupe=False`` skips
+    collapsing landed copies, for streams whose source yields each position once.
     """
     msgs = with_all_vids(ok_messages(records, ENVELOPE, zone)).where(
         F.col("capture_seconds").isNotNull()
     )
     fields = [k for k in keys if k != "vid"]
-    compact = distinct_positions(msgs, fields + ["vids"])
+    compact = distinct_positions(msgs, fields + ["vids"]) if dedupe else msgs
     return explode_vids(compact, fields)
 
 
-def all_sightings(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+def all_sightings(records: DataFrame, keys: Sequence[str], dedupe: bool = True) -> DataFrame:
     """Sightings of distinct ok records, unusable times included."""
     msgs = with_all_vids(ok_messages(records, ENVELOPE))
     fields = [k for k in keys if k != "vid"]
-    compact = distinct_positions(msgs, fields + ["vids"])
+    compact = distinct_positions(msgs, fields + ["vids"]) if dedupe else msgs
     return explode_vids(compact, fields)
 
 

@@ -241,3 +241,35 @@ def sightings_by_day_export(spark: SparkSession, folder: str, out_dir: str | Non
     return written.select(
         *T.POSITION, "face_index", "vid", "camera_id", "org_ids", "capture_time", "capture_date"
     )
+
+
+def resume_daily_counts(
+    spark: SparkSession, folder: str, group_id: str = "capture-daycount-b", out_dir: str | None = None
+) -> DataFrame:
+    """Daily counts over what ``group_id`` has not processed yet, then save its new positions.
+
+    Each partition starts at the group's saved position, or at the earliest
+    record where it saved none. The counts are written first; the new
+    positions (last offset read + 1) are saved only after that, so a crash in
+    between repeats the work instead of skipping it. Saved positions that are
+    no longer retained are reported in the log and the read starts at the
+    earliest retained record.
+    """
+    from sightline.plans.positions import saved_positions, lost_positions, append_positions
+    import logging
+
+    recs = T.capture_records(spark, folder)
+    saved = saved_positions(spark, folder, group_id)
+    ext = O.partition_extents(O.distinct_offsets(recs), time_col=None)
+    lost = lost_positions(saved, ext).collect()  # at most one row per partition
+    if lost:
+        logging.getLogger(__name__).warning(
+            "group %s resumes past lost records in %d partition(s)", group_id, len(lost)
+        )
+    pending = O.positions_after(recs, saved)
+    out = out_dir or workspace.new_run_dir(spark, "resume_daily_counts")
+    written = workspace.materialize(
+        C.count_sightings(M.usable_sightings(pending, C.DAILY_KEY), C.DAILY_KEY), f"{out}/counts"
+    )
+    append_positions(spark, f"{out}/positions", O.next_positions(pending.select(*T.POSITION), group_id))
+    return written
