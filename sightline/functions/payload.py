@@ -152,7 +152,7 @@ def usable_seconds(capture_time: Column) -> Column:
 
     Usable means an optional sign and ASCII digits only, inside years 1..9999.
     """
-    parsed = F.when(capture_time.rlike(r"^[+-]?[0-9]+$"), capture_time.try_cast("bigint"))
+    parsed = F.when(capture_time.rlike(r"^[+-]?[0-9]+\z"), capture_time.try_cast("bigint"))
     return F.when(parsed.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS)), parsed)
 
 
