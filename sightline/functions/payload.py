@@ -22,13 +22,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fields read from a capture message. ``vids`` elements are parsed as
-# VARIANT so that the kind of each element (scalar or not) survives the parse.
+# Fields read from a capture message. Scalars land in STRING fields as their
+# JSON text (strings unquoted), arrays and objects as compact JSON.
 MESSAGE_SCHEMA = (
     "cameraId STRING, captureTime STRING, orgIds STRING, "
-    "captureFaces ARRAY<STRUCT<vids: ARRAY<VARIANT>>>"
+    "captureFaces ARRAY<STRUCT<vids: ARRAY<STRING>>>"
 )
 
+# The same faces with ``vids`` elements as VARIANT, whose kind tells a
+# string that merely starts with a bracket from a nested array or object.
+_FACES_KINDS_SCHEMA = "m STRUCT<captureFaces: ARRAY<STRUCT<vids: ARRAY<VARIANT>>>>"
+
 # The payload is parsed wrapped as {"m": <payload>, "_end": 1}. Text after the
 # closing brace of the payload then breaks the wrapper or hides the ``_end``
 # marker, which plain from_json would silently ignore.
@@ -98,17 +102,33 @@ def parse_shapes(text: Column, utf8_ok: Column) -> Column:
     return F.from_json(F.when(utf8_ok, _wrap(text)), _SHAPE_SCHEMA, JSON_OPTIONS)
 
 
+def _looks_nested(v: Column) -> Column:
+    return F.substring(v, 1, 1).isin("[", "{")
+
+
 def _is_container(v: Column) -> Column:
     # to_json of a scalar starts with a quote, digit, sign, t/f or n.
     return F.substring(F.to_json(v), 1, 1).isin("[", "{")
 
 
+def _nested_vids(text: Column) -> Column:
+    """True when some face's vids holds an array or object (second, exact parse)."""
+    kinds = F.from_json(_wrap(text), _FACES_KINDS_SCHEMA, JSON_OPTIONS)
+    return F.exists(
+        kinds["m"]["captureFaces"],
+        lambda f: F.coalesce(F.exists(f["vids"], _is_container), F.lit(False)),
+    )
+
+
 def payload_status(text: Column, utf8_ok: Column, wrapped: Column) -> Column:
     """One of empty, malformed, no_faces, ok (see the module docstring)."""
     faces = wrapped["m"]["captureFaces"]
-    bad_vids = F.exists(
-        faces, lambda f: F.coalesce(F.exists(f["vids"], _is_container), F.lit(False))
+    # Cheap screen on the parsed text; only the rare payloads whose vids text
+    # starts with a bracket are parsed again to tell strings from containers.
+    suspicious = F.exists(
+        faces, lambda f: F.coalesce(F.exists(f["vids"], _looks_nested), F.lit(False))
     )
+    bad_vids = F.when(suspicious, _nested_vids(text)).otherwise(F.lit(False))
     return (
         F.when(is_empty_text(text), F.lit(EMPTY))
         .when(~utf8_ok, F.lit(MALFORMED))
@@ -127,7 +147,7 @@ def payload_status(text: Column, utf8_ok: Column, wrapped: Column) -> Column:
 
 def vid_text(v: Column) -> Column:
     """A vids element as text: strings as is, other scalars as JSON, null as 'null'."""
-    return F.coalesce(v.cast("string"), F.lit("null"))
+    return F.coalesce(v, F.lit("null"))
 
 
 def face_vid_texts(faces: Column) -> Column:

@@ -30,22 +30,24 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         nodes.select("id").distinct().withColumn("component", F.col("id")), f"{work_dir}/round-0"
     )
     for r in range(1, MAX_ROUNDS + 1):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component"
+        offers = both.join(labels.select(F.col("id").alias("src"), "component"), "src").select(
+            F.col("dst").alias("id"), "component", F.lit(None).cast(labels.schema["component"].dataType).alias("_old")
+        )
+        own = labels.select("id", "component", F.col("component").alias("_old"))
+        hooked = own.unionByName(offers).groupBy("id").agg(
+            F.min("component").alias("component"), F.min("_old").alias("_old")
         )
-        hooked = labels.unionByName(offers).groupBy("id").agg(F.min("component").alias("component"))
         parent = hooked.select(F.col("id").alias("component"), F.col("component").alias("_grand"))
         jumped = hooked.join(parent, "component", "left").select(
-            "id", F.least("component", F.coalesce("_grand", "component")).alias("component")
+            "id",
+            F.least("component", F.coalesce("_grand", "component")).alias("component"),
+            "_old",
         )
-        nxt = workspace.materialize(jumped, f"{work_dir}/round-{r}")
-        changed = (
-            nxt.join(labels.withColumnRenamed("component", "_old"), "id")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
+        nxt = workspace.materialize(
+            jumped.select("id", "component", (F.col("component") != F.col("_old")).alias("_changed")),
+            f"{work_dir}/round-{r}",
         )
-        labels = nxt
-        if changed == 0:
+        labels = nxt.select("id", "component")
+        if nxt.where("_changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")

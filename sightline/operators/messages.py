@@ -95,8 +95,14 @@ def distinct_positions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def explode_vids(df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per element of ``vids``, repeats kept."""
-    return df.select(*keep, F.explode("vids").alias("vid"))
+    """One row per element of ``vids``, repeats kept.
+
+    explode_outer plus a null filter instead of explode: a plain explode lets
+    Catalyst infer a ``size(vids) > 0`` filter and push it below the
+    projection, which would compute the vids array a second time.
+    """
+    out = df.select(*keep, F.explode_outer("vids").alias("vid"))
+    return out.where(F.col("vid").isNotNull())
 
 
 def usable_sightings(

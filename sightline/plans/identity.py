@@ -68,15 +68,21 @@ def vid_alias_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_components(spark: SparkSession, records: DataFrame, work_dir: str) -> DataFrame:
     """Per vid its identity (smallest vid of its alias component) and component size."""
-    nodes = M.all_sightings(records, ["vid"]).select("vid").distinct()
     edges = alias_pairs(records).select(F.col("vid_a").alias("src"), F.col("vid_b").alias("dst"))
-    labels = G.connected_components(
-        spark, nodes.withColumnRenamed("vid", "id"), edges, work_dir
-    )
+    edges = workspace.materialize(edges, f"{work_dir}/alias_edges")
+    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    # Only vids with an alias take part in the rounds; every other vid is
+    # its own identity of size 1.
+    labels = G.connected_components(spark, linked.distinct(), edges, work_dir)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select(
+    grouped = labels.join(sizes, "component").select(
         F.col("id").alias("vid"), F.col("component").alias("identity"), "size"
     )
+    nodes = M.all_sightings(records, ["vid"]).select("vid").distinct()
+    alone = nodes.join(grouped.select("vid"), "vid", "left_anti").select(
+        "vid", F.col("vid").alias("identity"), F.lit(1).cast("bigint").alias("size")
+    )
+    return grouped.unionByName(alone)
 
 
 def vid_identity_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,34 +112,61 @@ def identity_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return per_face.groupBy("identity", "camera_id", "mmdd").agg(F.count(F.lit(1)).alias("faces"))
 
 
+def _pin(df: DataFrame, keep: list[str], expr: Column, name: str) -> DataFrame:
+    """Compute ``expr`` once per row as column ``name``.
+
+    explode(array(x)) is a generator, so later lambdas that read ``name`` see
+    a plain column instead of re-evaluating ``expr`` for every element.
+    """
+    return df.select(*keep, F.explode(F.array(expr)).alias(name))
+
+
 def companion_pairs(spark: SparkSession, folder: str, min_records: int = 2) -> DataFrame:
-    """Vids captured on different faces of the same frame in at least ``min_records`` records."""
+    """Vids captured on different faces of the same frame in at least ``min_records`` records.
+
+    Per record, a vid listed on exactly one face gets that face's index as
+    its signature, a vid on several faces gets -1. Two vids are linked by the
+    record unless both sit on the same single face, so the pairs come from one
+    pass over the record's sorted vids, without comparing faces pairwise.
+    """
     recs = T.capture_records(spark, folder)
     msgs = M.with_face_vids(M.ok_messages(recs, POSITION))
-    sets = _face_sets(F.col("face_vids"))
-    indexed = F.transform(sets, lambda f, i: F.struct(i.alias("i"), f.alias("ids")))
-
-    def cross_face(x: Column) -> Column:
-        others = F.filter(indexed, lambda y: y["i"] != x["i"])
-        return F.flatten(
+    compact = M.distinct_positions(msgs, ["camera_id", "face_vids"])
+    keep = [*POSITION, "camera_id"]
+    occ = F.array_distinct(
+        F.flatten(
             F.transform(
-                x["ids"],
-                lambda a: F.flatten(
-                    F.transform(
-                        others,
-                        lambda y: F.transform(
-                            F.filter(y["ids"], lambda b: a < b),
-                            lambda b: F.struct(a.alias("vid_a"), b.alias("vid_b")),
-                        ),
-                    )
+                F.col("face_vids"),
+                lambda f, i: F.transform(
+                    F.coalesce(f, F.array().cast("array<string>")),
+                    lambda v: F.struct(v.alias("vid"), i.alias("face")),
                 ),
             )
         )
+    )
+    df = _pin(compact, keep, occ, "occ").where(F.size("occ") > 1)
+    df = _pin(df, keep + ["occ"], F.array_sort(F.array_distinct(F.transform("occ", lambda o: o["vid"]))), "ids")
 
-    pairs = F.array_distinct(F.flatten(F.transform(indexed, cross_face)))
-    per_record = msgs.select(*POSITION, "camera_id", pairs.alias("pairs")).where(F.size("pairs") > 0)
-    compact = per_record.distinct()
-    exploded = compact.select("camera_id", F.explode("pairs").alias("_p"))
+    def signature(v: Column) -> Column:
+        mine = F.filter(F.col("occ"), lambda o: o["vid"] == v)
+        single = F.when(F.size(mine) == 1, mine[0]["face"]).otherwise(F.lit(-1))
+        return F.struct(v.alias("vid"), single.alias("sig"))
+
+    df = _pin(df, keep, F.transform("ids", signature), "sigs")
+    sigs = F.col("sigs")
+    pairs = F.flatten(
+        F.transform(
+            sigs,
+            lambda a, i: F.transform(
+                F.filter(
+                    F.slice(sigs, i + 2, F.greatest(F.size(sigs) - i - 1, F.lit(0))),
+                    lambda c: ~((a["sig"] >= 0) & (a["sig"] == c["sig"])),
+                ),
+                lambda c: F.struct(a["vid"].alias("vid_a"), c["vid"].alias("vid_b")),
+            ),
+        )
+    )
+    exploded = df.select("camera_id", F.explode(pairs).alias("_p"))
     agg = exploded.groupBy(F.col("_p.vid_a").alias("vid_a"), F.col("_p.vid_b").alias("vid_b")).agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("camera_id").alias("cameras")
     )
