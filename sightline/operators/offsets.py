@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline import workspace
+
 PARTITION_KEY = ["topic", "partition"]
 POSITION = ["topic", "partition", "offset"]
 
@@ -26,9 +28,14 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows; otherwise leave it to the planner."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    """Write ``df`` once to the shared workspace and broadcast it if it has at most ``limit`` rows.
+
+    The side is computed a single time; its row count comes from the written
+    table. Beyond the limit the written table joins by a shuffle instead.
+    """
+    spark = df.sparkSession
+    written = workspace.materialize(df, workspace.new_run_dir(spark, "small_sides"))
+    return F.broadcast(written) if written.count() <= limit else written
 
 
 def distinct_offsets(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -69,13 +76,18 @@ def with_previous_offset(positions: DataFrame, carry: Sequence[str] = (), block:
         *PARTITION_KEY, "_block", F.lag("_block_last").over(wb).alias("_carry_offset")
     ).where(F.col("_carry_offset").isNotNull())
 
+    summary = broadcast_if_small(summary)
+
     firsts = inner.where(F.col("previous_offset").isNull())
     rest = inner.where(F.col("previous_offset").isNotNull())
     firsts = firsts.drop("previous_offset", *[f"previous_{c}" for c in carry]).join(
-        broadcast_if_small(summary), [*PARTITION_KEY, "_block"], "left"
+        summary, [*PARTITION_KEY, "_block"], "left"
     )
     if carry:
-        prev_rows = positions.select(
+        # Only the last row of each block is ever carried: pick those rows
+        # with a join against the small summary before joining the firsts.
+        lasts = summary.select(*PARTITION_KEY, F.col("_carry_offset").alias("offset"))
+        prev_rows = positions.join(lasts, POSITION, "left_semi").select(
             *PARTITION_KEY,
             F.col("offset").alias("_carry_offset"),
             *[F.col(c).alias(f"previous_{c}") for c in carry],

@@ -144,11 +144,15 @@ def heavy_hitter_vids(spark: SparkSession, folder: str, support: float = 0.001)
     """Vids with at least ``support`` of all sightings, with their sighting counts.
 
     One pass over the sightings: a spillable hash aggregate with map-side
-    combine. The total is a scalar subquery over the same counts.
+    combine, written once; the total and the filter read the written counts.
+    The estimates are exact counts.
     """
     recs = T.capture_records(spark, folder)
-    counts = C.count_sightings(M.all_sightings(recs, ["vid"]), ["vid"])
-    total = counts.agg(F.sum("sightings")).scalar()
+    counts = workspace.materialize(
+        C.count_sightings(M.all_sightings(recs, ["vid"]), ["vid"]),
+        workspace.new_run_dir(spark, "heavy_hitter_vids"),
+    )
+    total = counts.agg(F.sum("sightings")).first()[0] or 0
     return counts.where(F.col("sightings") >= F.lit(support) * total).select(
         "vid", F.col("sightings").alias("sightings_estimate")
     )
