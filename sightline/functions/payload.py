@@ -84,8 +84,13 @@ def is_utf8(text: Column) -> Column:
 
 
 def is_empty_text(text: Column) -> Column:
-    """No value, white space only, or the bare JSON literal null."""
-    return text.isNull() | text.rlike(r"^\s*(null\s*)?$")
+    """No value, white space only, or the bare JSON literal null.
+
+    Almost every payload starts with ``{``; those skip the regular expression.
+    """
+    return text.isNull() | (
+        (F.substring(text, 1, 1) != "{") & text.rlike(r"^\s*(null\s*)?$")
+    )
 
 
 def _wrap(text: Column) -> Column:
