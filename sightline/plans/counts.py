@@ -61,7 +61,7 @@ def count_lines(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     rows = workspace.materialize(
         counts.select("vid", "camera_id", "mmdd", R.count_line(counts).alias("line")), f"{out}/rows"
     )
-    rows.select("line").write.mode("overwrite").text(f"{out}/lines")
+    rows.select("line").write.mode("errorifexists").text(f"{out}/lines")
     return rows
 
 
@@ -277,3 +277,30 @@ def resume_daily_counts(
     )
     append_positions(spark, f"{out}/positions", O.next_positions(pending.select(*T.POSITION), group_id))
     return written
+
+
+def org_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organisation text and UTC calendar day: messages, sightings, cameras, distinct vids.
+
+    Distinct ok records with a usable time; the organisation text is opaque
+    (a comma list or JSON array is one value).
+    """
+    recs = T.capture_records(spark, folder)
+    msgs = M.with_all_vids(M.ok_messages(recs)).where(F.col("capture_seconds").isNotNull())
+    msgs = msgs.withColumn("capture_date", P.utc_date(F.col("capture_seconds")))
+    compact = M.distinct_positions(msgs, ["org_ids", "camera_id", "capture_date", "vids"])
+    per_msg = compact.groupBy("org_ids", "capture_date").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.size("vids")).cast("bigint").alias("sightings"),
+        F.countDistinct("camera_id").alias("cameras"),
+    )
+    per_vid = (
+        M.explode_vids(compact, ["org_ids", "capture_date"])
+        .groupBy("org_ids", "capture_date")
+        .agg(F.countDistinct("vid").alias("distinct_vids"))
+    )
+    out = per_msg.join(per_vid, ["org_ids", "capture_date"], "left")
+    return out.select(
+        "org_ids", "capture_date", "messages", "sightings", "cameras",
+        F.coalesce("distinct_vids", F.lit(0)).cast("bigint").alias("distinct_vids"),
+    )

@@ -39,10 +39,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table.
+    """Write ``df`` as Parquet to the new folder ``path`` and return the written table.
 
     Cuts lineage: later stages read the table instead of recomputing ``df``,
-    and a lost executor costs only the tasks that read from it.
+    and a lost executor costs only the tasks that read from it. An existing
+    ``path`` is never replaced: the write fails instead.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -256,3 +256,33 @@ def test_payload_shape_profile(spark, scale):
                 want[(f, _kind(r.msg[1].get(f)))] += 1
     got = {(r[0], r[1]): r[2] for r in PM.payload_shape_profile(spark, data_dir(scale)).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_org_daily_volume(spark, scale):
+    acc = defaultdict(lambda: [0, 0, set(), set()])
+    for r in ok(scale):
+        if r.seconds is None:
+            continue
+        a = acc[(r.org_ids, r.capture_ts.date())]
+        a[0] += 1
+        a[1] += len(r.sightings)
+        a[2].add(r.camera_id)
+        a[3].update(v for _i, v in r.sightings)
+    want = {k: (a[0], a[1], len(a[2]), len(a[3])) for k, a in acc.items()}
+    assert as_dict(PC.org_daily_volume(spark, data_dir(scale)), 2) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_producer_payload_health(spark, scale):
+    acc = defaultdict(Counter)
+    for r in records(scale):
+        k = None if r.key is None else r.key.decode("utf-8", errors="replace")
+        acc[k][r.status] += 1
+    got = {r["producer_key"]: r for r in PM.producer_payload_health(spark, data_dir(scale)).collect()}
+    assert got.keys() == acc.keys()
+    for k, c in acc.items():
+        row = got[k]
+        assert row["records"] == sum(c.values())
+        assert all(row[s] == c[s] for s in ("empty", "malformed", "no_faces", "ok"))
+        assert abs(row["bad_share"] - c["malformed"] / sum(c.values())) < 1e-12
