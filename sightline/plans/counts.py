@@ -105,20 +105,15 @@ def camera_day_volume(spark: SparkSession, folder: str) -> DataFrame:
         }
     )
     compact = M.distinct_positions(msgs, ["camera_id", "capture_date", "faces", "vids"])
-    per_msg = compact.groupBy("camera_id", "capture_date").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum("faces").cast("bigint").alias("faces"),
-        F.sum(F.size("vids")).cast("bigint").alias("sightings"),
+    rows = compact.select(
+        "camera_id", "capture_date", "faces", F.posexplode_outer("vids").alias("_i", "vid")
     )
-    per_vid = (
-        M.explode_vids(compact, ["camera_id", "capture_date"])
-        .groupBy("camera_id", "capture_date")
-        .agg(F.countDistinct("vid").alias("distinct_vids"))
-    )
-    out = per_msg.join(per_vid, ["camera_id", "capture_date"], "left")
-    return out.select(
-        "camera_id", "capture_date", "messages", "faces", "sightings",
-        F.coalesce("distinct_vids", F.lit(0)).cast("bigint").alias("distinct_vids"),
+    first = F.coalesce(F.col("_i"), F.lit(0)) == 0
+    return rows.groupBy("camera_id", "capture_date").agg(
+        F.count(F.when(first, 1)).alias("messages"),
+        F.sum(F.when(first, F.col("faces"))).cast("bigint").alias("faces"),
+        F.count("vid").alias("sightings"),
+        F.countDistinct("vid").alias("distinct_vids"),
     )
 
 
@@ -159,13 +154,19 @@ def heavy_hitter_vids(spark: SparkSession, folder: str, support: float = 0.001)
 
 
 def retry_free_daily_counts(spark: SparkSession, folder: str, block: int = O.DEFAULT_BLOCK) -> DataFrame:
-    """Flagship counts leaving out records that repeat the previous record of their partition."""
+    """Flagship counts leaving out records that repeat the previous record of their partition.
+
+    The records are parsed and reduced to compact rows first; only those
+    rows, not the raw payloads, meet the retried positions in the anti-join.
+    """
     from sightline.plans.positions import retry_positions
 
     recs = T.capture_records(spark, folder)
     retries = retry_positions(recs, block).select(*T.POSITION)
-    kept = recs.join(retries, T.POSITION, "left_anti")
-    return C.count_sightings(M.usable_sightings(kept, C.DAILY_KEY), C.DAILY_KEY)
+    msgs = M.with_all_vids(M.ok_messages(recs)).where(F.col("capture_seconds").isNotNull())
+    compact = msgs.select(*T.POSITION, "camera_id", "mmdd", "vids").join(retries, T.POSITION, "left_anti")
+    kept = compact.distinct()
+    return C.count_sightings(M.explode_vids(kept, ["camera_id", "mmdd"]), C.DAILY_KEY)
 
 
 def per_batch_counts(spark: SparkSession, folder: str, width: int, key: list[str], usable_only: bool) -> DataFrame:
@@ -283,24 +284,20 @@ def org_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per organisation text and UTC calendar day: messages, sightings, cameras, distinct vids.
 
     Distinct ok records with a usable time; the organisation text is opaque
-    (a comma list or JSON array is one value).
+    (a comma list or JSON array is one value). One aggregation: each message
+    is one row per vid, and message-level figures come from its first row.
     """
     recs = T.capture_records(spark, folder)
     msgs = M.with_all_vids(M.ok_messages(recs)).where(F.col("capture_seconds").isNotNull())
     msgs = msgs.withColumn("capture_date", P.utc_date(F.col("capture_seconds")))
     compact = M.distinct_positions(msgs, ["org_ids", "camera_id", "capture_date", "vids"])
-    per_msg = compact.groupBy("org_ids", "capture_date").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.size("vids")).cast("bigint").alias("sightings"),
-        F.countDistinct("camera_id").alias("cameras"),
-    )
-    per_vid = (
-        M.explode_vids(compact, ["org_ids", "capture_date"])
-        .groupBy("org_ids", "capture_date")
-        .agg(F.countDistinct("vid").alias("distinct_vids"))
+    rows = compact.select(
+        "org_ids", "camera_id", "capture_date", F.posexplode_outer("vids").alias("_i", "vid")
     )
-    out = per_msg.join(per_vid, ["org_ids", "capture_date"], "left")
-    return out.select(
-        "org_ids", "capture_date", "messages", "sightings", "cameras",
-        F.coalesce("distinct_vids", F.lit(0)).cast("bigint").alias("distinct_vids"),
+    first = F.coalesce(F.col("_i"), F.lit(0)) == 0
+    return rows.groupBy("org_ids", "capture_date").agg(
+        F.count(F.when(first, 1)).alias("messages"),
+        F.count("vid").alias("sightings"),
+        F.countDistinct("camera_id").alias("cameras"),
+        F.countDistinct("vid").alias("distinct_vids"),
     )
