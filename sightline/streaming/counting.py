@@ -147,12 +147,12 @@ def resume_positions(offsets: DataFrame) -> DataFrame:
 
 
 def daily_job(output: str, **kw) -> CountingJob:
-    """The first job: sightings per vid, camera and UTC month-day within each batch."""
+    """Daily counter: sightings per vid, camera and UTC month-day within each batch."""
     return CountingJob(output=output, key=C.DAILY_KEY, usable_only=True, **kw)
 
 
 def raw_time_job(output: str, **kw) -> CountingJob:
-    """The second job: per batch, sightings by vid, camera, orgs and raw time, with diagnostics."""
+    """Raw-time counter: per batch, sightings by vid, camera, orgs and raw capture time, with diagnostics."""
     return CountingJob(
         output=output, key=C.RAW_TIME_KEY, usable_only=False,
         diagnostics=("faces_without_vids", "face_counts"), quarantine_reasons=("malformed",), **kw,
@@ -160,5 +160,5 @@ def raw_time_job(output: str, **kw) -> CountingJob:
 
 
 def org_daily_job(output: str, **kw) -> CountingJob:
-    """The day-keyed second job: per batch, sightings by vid, camera, orgs and UTC month-day."""
+    """Organisation-day counter: per batch, sightings by vid, camera, orgs and UTC month-day."""
     return CountingJob(output=output, key=C.ORG_DAILY_KEY, usable_only=True, **kw)
