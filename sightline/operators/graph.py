@@ -1,11 +1,16 @@
 """Connected components of a large undirected graph with DataFrame joins.
 
-Min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then jumps to the label of
-its label. Rounds stop when no label changes; the number of rounds grows
-with the logarithm of the component diameter in practice. Each round's
-labels are written to the shared work folder, which cuts the lineage so a
-lost executor only recomputes the current round.
+Each node carries a label, initially itself. Every round works on the graph
+contracted by the current labels: an edge whose ends carry different labels
+links those two labels, each label is hooked onto the smallest label linked
+to it, and every node then follows its label's hook and jumps to the label
+of its label. Whole trees merge in one round, so the number of rounds grows
+with the logarithm of the component size rather than with its diameter.
+Labels only ever decrease and stay inside the component, so at the end each
+node is labelled with the smallest id of its component.
+
+Each round's labels are written to the shared work folder, which cuts the
+lineage so a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -20,6 +25,19 @@ from sightline import workspace
 MAX_ROUNDS = 500
 
 
+def _follow(labels: DataFrame, hooks: DataFrame) -> DataFrame:
+    """Every node takes the smaller of its label and the hook of its label."""
+    return labels.join(hooks, "component", "left").select(
+        "id", F.least("component", F.coalesce("_hook", "component")).alias("component"), "_old"
+    )
+
+
+def _jump(labels: DataFrame) -> DataFrame:
+    """Pointer jumping: every node takes the label of its label when that is smaller."""
+    parent = labels.select(F.col("id").alias("component"), F.col("component").alias("_hook"))
+    return _follow(labels, parent)
+
+
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` -> ``(id, component)``; component = smallest id."""
     both = edges.select("src", "dst").unionByName(
@@ -30,21 +48,17 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         nodes.select("id").distinct().withColumn("component", F.col("id")), f"{work_dir}/round-0"
     )
     for r in range(1, MAX_ROUNDS + 1):
-        offers = both.join(labels.select(F.col("id").alias("src"), "component"), "src").select(
-            F.col("dst").alias("id"), "component", F.lit(None).cast(labels.schema["component"].dataType).alias("_old")
-        )
-        own = labels.select("id", "component", F.col("component").alias("_old"))
-        hooked = own.unionByName(offers).groupBy("id").agg(
-            F.min("component").alias("component"), F.min("_old").alias("_old")
-        )
-        parent = hooked.select(F.col("id").alias("component"), F.col("component").alias("_grand"))
-        jumped = hooked.join(parent, "component", "left").select(
-            "id",
-            F.least("component", F.coalesce("_grand", "component")).alias("component"),
-            "_old",
+        linked = (
+            both.join(labels.select(F.col("id").alias("src"), F.col("component").alias("_ls")), "src")
+            .join(labels.select(F.col("id").alias("dst"), F.col("component").alias("_ld")), "dst")
+            .where(F.col("_ls") != F.col("_ld"))
         )
+        # Hook every label onto the smallest label it is linked to.
+        hooks = linked.groupBy(F.col("_ls").alias("component")).agg(F.min("_ld").alias("_hook"))
+        current = labels.select("id", "component", F.col("component").alias("_old"))
+        moved = _jump(_follow(current, hooks))
         nxt = workspace.materialize(
-            jumped.select("id", "component", (F.col("component") != F.col("_old")).alias("_changed")),
+            moved.select("id", "component", (F.col("component") != F.col("_old")).alias("_changed")),
             f"{work_dir}/round-{r}",
         )
         labels = nxt.select("id", "component")
