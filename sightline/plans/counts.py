@@ -236,8 +236,11 @@ def sightings_by_day_export(spark: SparkSession, folder: str, out_dir: str | Non
         F.explode("vids").alias("vid"), "camera_id", "org_ids", "capture_time", "capture_date",
     )
     out = out_dir or workspace.new_run_dir(spark, "sightings_by_day_export")
+    # REBALANCE lets adaptive execution gather each date's rows into few
+    # tasks (few files per date) and split a date that holds a large share.
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "capture_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("capture_date")
         .parquet(out)
