@@ -100,7 +100,9 @@ class Reader:
         c = self.peek()
         if c in "\"'":
             return self.string()
-        m = re.compile(r"[A-Za-z_$][A-Za-z0-9_$]*").match(self.s, self.i)
+        # Unquoted names: letters, digits, underscore and dollar, as JavaScript
+        # identifiers and numeric keys.
+        m = re.compile(r"[\w$]+").match(self.s, self.i)
         if not m:
             raise Bad("bad field name")
         self.i = m.end()
