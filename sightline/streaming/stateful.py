@@ -59,9 +59,20 @@ def first_sightings(records: DataFrame) -> DataFrame:
     return first.select("vid", F.col("_f.capture_ts").alias("first_seen"), F.col("_f.camera_id").alias("camera_id"))
 
 
-def windowed_camera_counts(records: DataFrame, window: str = "1 hour", watermark: str = "1 hour") -> DataFrame:
-    """Streaming DataFrame of final hourly sightings per camera (late captures dropped)."""
-    s = M.usable_sightings(records, ["vid", "camera_id", "capture_ts"], dedupe=False)
+def windowed_camera_counts(
+    records: DataFrame, window: str = "1 hour", watermark: str = "1 hour", max_clock_ahead_seconds: int = 600
+) -> DataFrame:
+    """Streaming DataFrame of final hourly sightings per camera (late captures dropped).
+
+    A camera whose clock runs ahead would drag the watermark into the future
+    and make every other camera's captures late, so captures stamped more
+    than ``max_clock_ahead_seconds`` after their record reached the topic are
+    kept out of the windows.
+    """
+    s = M.usable_sightings(
+        records, ["vid", "camera_id", "capture_ts", "capture_seconds", "timestamp"], dedupe=False
+    )
+    s = s.where(F.col("capture_seconds") <= F.unix_seconds("timestamp") + F.lit(max_clock_ahead_seconds))
     w = s.withWatermark("capture_ts", watermark).groupBy(
         F.window("capture_ts", window), "camera_id"
     ).agg(F.count(F.lit(1)).alias("sightings"))
