@@ -7,6 +7,8 @@ camera or vid is pre-combined before the shuffle.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from sightline.functions import render as R
 from sightline.operators import counts as C
 from sightline.operators import messages as M
 from sightline.operators import offsets as O
+from sightline.plans.positions import append_positions, lost_positions, retry_positions, saved_positions
 from sightline.sources import tables as T
 from sightline import workspace
 
+log = logging.getLogger(__name__)
+
 SHANGHAI = "Asia/Shanghai"
 
 EXPORT_SCHEMA = (
@@ -159,8 +164,6 @@ def retry_free_daily_counts(spark: SparkSession, folder: str, block: int = O.DEF
     The records are parsed and reduced to compact rows first; only those
     rows, not the raw payloads, meet the retried positions in the anti-join.
     """
-    from sightline.plans.positions import retry_positions
-
     recs = T.capture_records(spark, folder)
     retries = retry_positions(recs, block).select(*T.POSITION)
     msgs = M.with_all_vids(M.ok_messages(recs)).where(F.col("capture_seconds").isNotNull())
@@ -263,15 +266,12 @@ def resume_daily_counts(
     no longer retained are reported in the log and the read starts at the
     earliest retained record.
     """
-    from sightline.plans.positions import saved_positions, lost_positions, append_positions
-    import logging
-
     recs = T.capture_records(spark, folder)
     saved = saved_positions(spark, folder, group_id)
     ext = O.partition_extents(O.distinct_offsets(recs), time_col=None)
     lost = lost_positions(saved, ext).collect()  # at most one row per partition
     if lost:
-        logging.getLogger(__name__).warning(
+        log.warning(
             "group %s resumes past lost records in %d partition(s)", group_id, len(lost)
         )
     pending = O.positions_after(recs, saved)

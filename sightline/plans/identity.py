@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions import payload as P
 from sightline.operators import messages as M
 from sightline.operators import graph as G
 from sightline.sources import tables as T
