@@ -23,6 +23,23 @@ def starting_offsets(topic: str, partitions: Iterable[int], saved: Mapping[int,
     return json.dumps({topic: {str(p): int(saved.get(p, EARLIEST)) for p in sorted(partitions)}})
 
 
+def starting_offsets_for_group(
+    positions: DataFrame, group_id: str, topic: str, partitions: Iterable[int]
+) -> str:
+    """startingOffsets for a restarted group: its current positions, earliest elsewhere.
+
+    ``positions`` holds one current position per (group_id, topic, partition)
+    (see ``operators.offsets.current_positions``); at most one row per
+    partition of the topic reaches the driver.
+    """
+    rows = (
+        positions.where((positions["group_id"] == group_id) & (positions["topic"] == topic))
+        .select("partition", "committed_offset")
+        .collect()
+    )
+    return starting_offsets(topic, partitions, {r["partition"]: r["committed_offset"] for r in rows})
+
+
 def max_offsets_per_trigger(records_per_second: int, interval_seconds: float, partitions: int) -> int:
     """Spark caps a trigger by total offsets; a per-partition rate times the partition count."""
     return int(records_per_second * interval_seconds) * partitions

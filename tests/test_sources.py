@@ -21,3 +21,12 @@ def test_kafka_options():
     assert opts["startingOffsets"] == "earliest"
     assert opts["maxOffsetsPerTrigger"] == "6000"
     assert opts["failOnDataLoss"] == "false"
+
+
+def test_starting_offsets_for_group(spark):
+    positions = spark.createDataFrame(
+        [("g", "t", 0, 10), ("g", "t", 2, 30), ("h", "t", 1, 99), ("g", "u", 1, 5)],
+        "group_id string, topic string, `partition` int, committed_offset bigint",
+    )
+    doc = json.loads(topic.starting_offsets_for_group(positions, "g", "t", range(3)))
+    assert doc == {"t": {"0": 10, "1": topic.EARLIEST, "2": 30}}
