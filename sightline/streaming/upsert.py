@@ -5,7 +5,8 @@ delta under ``deltas/batch_id=N`` (a replayed batch replaces its own delta,
 so a batch id is applied at most once), and reading the table folds the
 latest compacted base and the newer deltas by key. Every ``compact_every``
 batches the deltas are folded into a new base version, which keeps reads
-bounded. Upserts therefore never rewrite the whole table per batch.
+bounded; a base is used only after its version is appended to a small
+commit log. Upserts therefore never rewrite the whole table per batch.
 """
 
 from __future__ import annotations
@@ -29,18 +30,12 @@ class DailyCountsTable:
         self.compact_every = compact_every
 
     def _base_versions(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/base")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
+        """Compacted versions, from the commit log written after each base."""
+        try:
+            log = spark.read.schema("upto BIGINT").parquet(f"{self.root}/base_log")
+        except AnalysisException:
             return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return sorted({r["upto"] for r in log.collect()})  # one row per compaction
 
     def _deltas(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -58,6 +53,8 @@ class DailyCountsTable:
         """Fold everything up to batch ``upto`` into a new base version."""
         folded = self._fold(spark, upto)
         folded.write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}")
+        # The base counts only once its version is logged, after it is complete.
+        spark.createDataFrame([(upto,)], "upto BIGINT").write.mode("append").parquet(f"{self.root}/base_log")
 
     def _fold(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         versions = [v for v in self._base_versions(spark) if upto is None or v < upto]
