@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from sightline.functions import payload as P
 from sightline.sources.tables import POSITION
@@ -42,7 +43,7 @@ class LandingJob:
     def _landed(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.schema(LANDED_SCHEMA).parquet(self.table)
-        except Exception:  # nothing landed yet
+        except AnalysisException:  # nothing landed yet
             return None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
