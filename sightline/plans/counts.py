@@ -201,20 +201,22 @@ def per_batch_raw_time_counts(spark: SparkSession, folder: str) -> DataFrame:
 def archive_backfill_daily_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Flagship counts over the text archive plus the live topic, each position once.
 
-    Where both hold a position, the live record is used. The backfilled
-    counts are written as a table and returned from it.
+    Where both hold a position, the live record is used. Both sides are
+    parsed and reduced to compact rows first, so only those rows (not the
+    payloads) meet the live positions in the anti-join. The backfilled counts
+    are written as a table and returned from it.
     """
     recs = T.capture_records(spark, folder)
     arch = T.capture_archive(spark, folder)
     live_positions = recs.select(*T.POSITION).distinct()
-    arch_only = arch.join(live_positions, T.POSITION, "left_anti")
 
     def compact(classified: DataFrame) -> DataFrame:
         msgs = M.with_all_vids(M.with_fields(classified.where(F.col("status") == P.OK)))
         msgs = msgs.where(F.col("capture_seconds").isNotNull())
         return M.distinct_positions(msgs, ["camera_id", "mmdd", "vids"])
 
-    both = compact(M.classify_records(recs)).unionByName(compact(M.classify_texts(arch_only)))
+    arch_only = compact(M.classify_texts(arch)).join(live_positions, T.POSITION, "left_anti")
+    both = compact(M.classify_records(recs)).unionByName(arch_only)
     counts = C.count_sightings(M.explode_vids(both, ["camera_id", "mmdd"]), C.DAILY_KEY)
     out = out_dir or workspace.new_run_dir(spark, "archive_backfill_daily_counts")
     return workspace.materialize(counts, out)
