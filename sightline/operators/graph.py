@@ -1,16 +1,15 @@
 """Connected components of a large undirected graph with DataFrame joins.
 
-Each node carries a label, initially itself. Every round works on the graph
-contracted by the current labels: an edge whose ends carry different labels
-links those two labels, each label is hooked onto the smallest label linked
-to it, and every node then follows its label's hook and jumps to the label
-of its label. Whole trees merge in one round, so the number of rounds grows
-with the logarithm of the component size rather than with its diameter.
-Labels only ever decrease and stay inside the component, so at the end each
-node is labelled with the smallest id of its component.
+The links are rewritten until every component is a star around its smallest
+id. A round has two steps. First each node links its larger neighbours to the
+smallest id of its neighbourhood; then each node links its smaller neighbours,
+and itself, to the smallest of them. Both steps keep components as they are
+and shorten every path, so long chains close in a few rounds.
 
-Each round's labels are written to the shared work folder, which cuts the
-lineage so a lost executor only recomputes the current round.
+Smallest neighbours are aggregates, combined before the exchange, and the rest
+are equi-joins that adaptive execution can split: a component that holds most
+of the graph is never one task's work. Each round's links are written to the
+shared work folder, so a lost executor costs the current round only.
 """
 
 from __future__ import annotations
@@ -20,48 +19,52 @@ from pyspark.sql import functions as F
 
 from sightline import workspace
 
-# Rounds after which a graph that still changes is reported instead of
-# being cut short: the labels would not be components yet.
-MAX_ROUNDS = 500
 
-
-def _follow(labels: DataFrame, hooks: DataFrame) -> DataFrame:
-    """Every node takes the smaller of its label and the hook of its label."""
-    return labels.join(hooks, "component", "left").select(
-        "id", F.least("component", F.coalesce("_hook", "component")).alias("component"), "_old"
+def _star_round(links: DataFrame) -> DataFrame:
+    """One round over ``links(high, low)`` with high > low; returns distinct links of the same form."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
+        links.select(F.col("low").alias("node"), F.col("high").alias("other"))
+    )
+    smallest = both.groupBy("node").agg(F.min("other").alias("least"))
+    smallest = smallest.select("node", F.least("node", "least").alias("least"))
+    wide = links.select(F.col("low").alias("node"), "high").join(smallest, "node").select(
+        "high", F.col("least").alias("low")
     )
+    lowest = wide.groupBy("high").agg(F.min("low").alias("least"))
+    narrow = wide.join(lowest, "high").where(F.col("low") != F.col("least")).select(
+        F.col("low").alias("high"), F.col("least").alias("low")
+    )
+    return narrow.union(lowest.select("high", F.col("least").alias("low"))).distinct()
+
 
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
 
-def _jump(labels: DataFrame) -> DataFrame:
-    """Pointer jumping: every node takes the label of its label when that is smaller."""
-    parent = labels.select(F.col("id").alias("component"), F.col("component").alias("_hook"))
-    return _follow(labels, parent)
+
+def component_links(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
+    """``edges(src, dst)`` -> ``(id, component)`` for every id that is not the smallest of its component.
+
+    Loops, repeated edges and edges with a null end are ignored.
+    """
+    links = workspace.materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .distinct(),
+        f"{work_dir}/links-0",
+    )
+    seen, r = _fingerprint(links), 0
+    while seen[0]:
+        r += 1
+        links = workspace.materialize(_star_round(links), f"{work_dir}/links-{r}")
+        now = _fingerprint(links)
+        if now == seen:
+            break
+        seen = now
+    return links.select(F.col("high").alias("id"), F.col("low").alias("component"))
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` -> ``(id, component)``; component = smallest id."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    both = workspace.materialize(both, f"{work_dir}/edges")
-    labels = workspace.materialize(
-        nodes.select("id").distinct().withColumn("component", F.col("id")), f"{work_dir}/round-0"
+    return nodes.select("id").distinct().join(component_links(spark, edges, work_dir), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
     )
-    for r in range(1, MAX_ROUNDS + 1):
-        linked = (
-            both.join(labels.select(F.col("id").alias("src"), F.col("component").alias("_ls")), "src")
-            .join(labels.select(F.col("id").alias("dst"), F.col("component").alias("_ld")), "dst")
-            .where(F.col("_ls") != F.col("_ld"))
-        )
-        # Hook every label onto the smallest label it is linked to.
-        hooks = linked.groupBy(F.col("_ls").alias("component")).agg(F.min("_ld").alias("_hook"))
-        current = labels.select("id", "component", F.col("component").alias("_old"))
-        moved = _jump(_follow(current, hooks))
-        nxt = workspace.materialize(
-            moved.select("id", "component", (F.col("component") != F.col("_old")).alias("_changed")),
-            f"{work_dir}/round-{r}",
-        )
-        labels = nxt.select("id", "component")
-        if nxt.where("_changed").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
