@@ -14,8 +14,8 @@ agree on all ROWS coordinates of a band become candidates; of pairs at exactly 7
 two in 100,000 share no band.
 
 Equal sets are one class from the start. Inside a band, documents are compared with
-the band's smallest id first, then, across what is still apart, with each other. Links
-are confirmed on the full sets. No group is ever gathered in one task.
+a central one first, then, across what is still apart, with each other. Links are
+confirmed on the full sets. No group is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -36,6 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 40
 ROWS = 5
+BLOCK = 512
 _U = np.uint64
 
 
@@ -92,21 +94,78 @@ def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(shared: Column, both: Column) -> Column:
+    """Whether ``shared`` elements of two sets with ``both`` elements in all are enough for a link."""
+    return 100 * shared >= SIMILARITY_PERCENT * (both - shared)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` that are similar enough on their full sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_batches, "id long, shingles array<long>")
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     return (
-        pairs.join(first, "a").join(second, "b")
+        pairs.hint("merge").join(first, "a").hint("merge").join(second, "b")
         .select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("both"))
-        .where(100 * F.col("shared") >= SIMILARITY_PERCENT * (F.col("both") - F.col("shared")))
+        .where(_similar(F.col("shared"), F.col("both")))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
 
 
+def _compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """One link for each two groups of a small table that have one: ``src, dst``."""
+    lengths = rows["shingles"].map(len).to_numpy()
+    every, column = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True)
+    owner = np.repeat(np.arange(len(rows)), lengths)
+    # Shingles of one document alone can't be shared.
+    often = np.bincount(column) > 1
+    column, owner = (often.cumsum() - 1)[column[often[column]]], owner[often[column]]
+    shared = np.zeros((len(rows), len(rows)), np.float32)
+    for low in range(0, int(often.sum()), 4096):
+        part = (column >= low) & (column < low + 4096)
+        has = np.zeros((len(rows), 4096), np.float32)
+        has[owner[part], column[part] - low] = 1
+        shared += has @ has.T
+    group, ids = rows["component"].to_numpy(), rows["id"].to_numpy()
+    linked = 100 * shared >= SIMILARITY_PERCENT * (lengths[:, None] + lengths[None, :] - shared)
+    one, two = np.nonzero(linked & (group[:, None] < group[None, :]))
+    found = pd.DataFrame({"src": ids[one], "dst": ids[two], "one": group[one], "two": group[two]})
+    return found.drop_duplicates(["one", "two"])[["src", "dst"]]
+
+
+def _links_across(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between different groups of a cluster, from ``placed(cluster, id, component)``.
+
+    The largest group of a cluster needs no comparison with itself. It and the other
+    documents are dealt into blocks, and a task compares two blocks, of which one at least
+    is not of the largest group. So the work is bounded by task and no pair becomes a row.
+    """
+    counted = placed.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    open_ = counted.groupBy("cluster").agg(
+        F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups")
+    ).where("groups > 1 AND total > 2").select(
+        "cluster",
+        F.col("top.component").alias("largest"),
+        F.ceil(F.col("top.n") / BLOCK).cast("int").alias("large_blocks"),
+        F.ceil((F.col("total") - F.col("top.n")) / BLOCK).cast("int").alias("blocks"),
+    )
+    # The others are blocks 0 to blocks - 1, the largest group is all blocks from there on.
+    inside = F.col("component") == F.col("largest")
+    own = F.when(inside, F.col("blocks") + F.pmod(F.xxhash64("id"), "large_blocks")).otherwise(F.pmod(F.xxhash64("id"), "blocks"))
+    last = F.when(inside, F.col("blocks")).otherwise(F.col("blocks") + F.col("large_blocks")) - 1
+    dealt = (
+        placed.join(open_, "cluster")
+        .withColumn("own", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last.cast("int"))))
+        .select("cluster", "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+    return (
+        dealt.hint("merge").join(sets, "id")
+        .groupBy("cluster", "low", "high")
+        .applyInPandas(_compare, "src long, dst long")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component_id``: each document's group, named by its smallest id.
 
@@ -128,33 +187,37 @@ def near_duplicate_groups(docs: DataFrame, work_dir: str, id_col: str = "doc_id"
     )
     copies = workspace.materialize(copies, f"{work_dir}/copies")
     singles = known.join(copies.select(F.col("dst").alias("id")), "id", "left_anti")
-    keyed = singles.select("id", "n_shingles", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = workspace.materialize(keyed.join(shared.select("band", "first"), "band"), f"{work_dir}/members")
+    keyed = singles.select("id", F.explode("bands").alias("band"))
+    shared = keyed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = workspace.materialize(keyed.join(shared, "band"), f"{work_dir}/members")
+
+    # Texts are always dealt out by id here, so that the plan is the same at every size.
+    wanted = members.select("id").distinct()
+    sets = workspace.materialize(
+        texts.hint("merge").join(wanted, "id", "left_semi").mapInArrow(_shingle_batches, "id long, shingles array<long>"), f"{work_dir}/sets"
+    )
 
-    # Every member with the smallest of its band.
+    # Every member with its band's centre, the one that shares bands with the most others:
+    # of many copies of a text, the one nearest to the original.
+    company = members.groupBy("id").agg(F.sum("size").alias("company"))
+    ranked = members.join(company, "id")
+    centres = ranked.groupBy("band").agg(F.max(F.struct("company", "id"))["id"].alias("centre"))
     stars = workspace.materialize(
-        members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), f"{work_dir}/stars"
+        members.join(centres, "band").where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(),
+        f"{work_dir}/stars",
     )
-    links = workspace.materialize(_confirmed(stars, texts), f"{work_dir}/links")
+    links = workspace.materialize(_confirmed(stars, sets), f"{work_dir}/links")
     groups = graph.component_links(spark, links, f"{work_dir}/groups")
 
-    # Then across the groups that are still apart within a band.
-    placed = members.join(groups, "id", "left").select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = workspace.materialize(placed.join(apart.select("band"), "band", "left_semi"), f"{work_dir}/open")
-    one, two = open_.alias("one"), open_.alias("two")
-    close = 100 * F.least("one.n_shingles", "two.n_shingles") >= SIMILARITY_PERCENT * F.greatest("one.n_shingles", "two.n_shingles")
-    rest = (
-        one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.id") < F.col("two.id")) & (F.col("one.component") != F.col("two.component")) & close)
-        .select(F.col("one.id").alias("a"), F.col("two.id").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
+    # Then, among documents that bands connect, across the groups that are still apart.
+    around = graph.component_links(spark, stars.select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{work_dir}/clusters")
+    clusters = around.select("id", F.col("component").alias("cluster")).union(
+        around.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct()
     )
-    rest = workspace.materialize(rest, f"{work_dir}/rest")
-    more = _confirmed(rest, texts)
-    own = groups.select(F.col("component").alias("src"), F.col("id").alias("dst"))
-    final = graph.component_links(spark, own.union(copies).union(more), f"{work_dir}/components")
+    placed = clusters.join(groups, "id", "left").select("cluster", "id", F.coalesce("component", "id").alias("component"))
+    more = workspace.materialize(_links_across(placed, sets), f"{work_dir}/more")
+    found = groups.select(F.col("component").alias("src"), F.col("id").alias("dst"))
+    final = graph.component_links(spark, found.union(copies).union(more), f"{work_dir}/components")
     return sketches.join(final, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
