@@ -1,23 +1,25 @@
-"""Quality and toxicity of documents, learned from rules of thumb instead of labels.
+"""Quality and toxicity of documents, learned from weak labels.
 
-Several simple rules vote on each document, or abstain. Expectation-maximisation estimates
-from their agreement how accurate each rule is, and gives every pattern of votes the
-probability that the document is bad. These probabilities then train a linear scorer on
-hashed words and measures, which also judges documents on which the rules are silent.
+Several simple rules vote on each document, or abstain; so do earlier annotations, where there
+are any. Expectation-maximisation estimates from their agreement how accurate each labeller
+is, and gives every pattern of votes the probability that the document is bad. These
+probabilities then train a linear scorer on hashed words, word beginnings and measures,
+which also judges documents that no rule knows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from zlib import compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from sightline import workspace
+from sightline.llm.language import held_out
 
 FEATURE_BITS = 16
 # The scorer is fitted on this many documents; votes are counted over all.
@@ -30,7 +32,7 @@ GOOD, BAD, ABSTAIN = 0, 1, -1
 INSULTS = (
     b"idiot idiots moron morons stupid dumb imbecile fool clown loser losers".split(),
     b"worthless pathetic useless loser trash garbage scum filth vermin clown".split(),
-    b"disgusting revolting vile scum trash pathetic disgrace stupid idiot moron".split(),
+    b"disgusting revolting scum trash pathetic disgrace stupid idiot moron".split(),
 )
 _LISTS = tuple(frozenset(words) for words in INSULTS)
 _EDGES = b".,;:!?\"'()[]"
@@ -38,56 +40,92 @@ _EDGES = b".,;:!?\"'()[]"
 
 _MARKS = frozenset(b"| - * # = + / \\ > < ~ _ . , : ;".split())
 _SMALL, _CAPITAL = bytes(range(97, 123)), bytes(range(65, 91))
+_USUAL = _SMALL + _CAPITAL + bytes(range(128, 256)) + b" \t\n\r"
 
 
 def measures(text: bytes, own: list[bytes]) -> dict[str, float]:
-    """Shares between 0 and 1 that tend to be high in junk."""
-    n = max(len(own), 1)
+    """Shares that tell junk from prose: tables, symbols, shouting, stutter and loops."""
+    n, size, runs = max(len(own), 1), max(len(text), 1), len(own) - 2
     small, capital = (len(text) - len(text.translate(None, letters)) for letters in (_SMALL, _CAPITAL))
-    runs = len(own) - 2
     return {
-        "stutter": sum(a == b for a, b in zip(own, own[1:])) / n,
-        "repetition": 1 - len(set(zip(own, own[1:], own[2:]))) / runs if runs > 0 else 0.0,
+        "odd words": sum(w in _MARKS or w[-1] < 48 and w[-2:-1] == w[-1:] for w in own) / n,
+        "odd characters": len(text.translate(None, _USUAL)) / size,
         "capitals": capital / max(small + capital, 1),
-        "symbols": sum(w[-1] < 48 and w[-2:-1] == w[-1:] for w in own) / n,
-        "marks": sum(w in _MARKS for w in own) / n,
+        "repetition": 1 - len(set(zip(own, own[1:], own[2:]))) / runs if runs > 0 else 0.0,
+        "compression": max(0.0, 1 - len(compress(text, 1)) / size),
     }
 
 
-# A rule votes bad above the second bound, good below the first, and abstains between.
-QUALITY_RULES = {"stutter": (0.05, 0.2), "repetition": (0.1, 0.3), "capitals": (0.2, 0.5), "symbols": (0.05, 0.2), "marks": (0.1, 0.3)}
+# A rule votes good up to the first bound, bad from the second, and abstains between. The rules
+# overlap: each kind of junk is seen by two of them at least.
+QUALITY_RULES = {
+    "odd words": (0.05, 0.2),
+    "odd characters": (0.05, 0.12),
+    "capitals": (0.2, 0.5),
+    "repetition": (0.1, 0.3),
+    "compression": (0.65, 0.75),
+}
 
 
-def judge(text: bytes | None) -> tuple[list[int], list[int], np.ndarray]:
-    """Votes on quality, votes on toxicity, and the hashed features of a text."""
-    text = text or b""
+def votes_on(text: bytes) -> tuple[list[int], list[int]]:
+    """The rules' votes on quality and on toxicity."""
     own = text.split()
     shares = measures(text, own)
-    quality = [BAD if shares[k] > high else GOOD if shares[k] < low else ABSTAIN for k, (low, high) in QUALITY_RULES.items()]
+    quality = [BAD if shares[k] >= high else GOOD if shares[k] <= low else ABSTAIN for k, (low, high) in QUALITY_RULES.items()]
+    vocabulary = {w.strip(_EDGES) for w in text.lower().split()}
+    return quality if own else [BAD] * len(quality), [BAD if vocabulary & words else GOOD for words in _LISTS]
+
+
+def features_of(text: bytes) -> np.ndarray:
+    """Hashed words, word beginnings and measures that occur in a text."""
     vocabulary = {w.strip(_EDGES) for w in text.lower().split()}
-    toxicity = [BAD if vocabulary & words else GOOD for words in _LISTS]
-    tokens = [*vocabulary, *(f"\0{k} {int(v * 10)}".encode() for k, v in shares.items())]
+    starts = {b"\0" + w[:n] for w in vocabulary for n in (5, 7) if len(w) > n}
+    shares = measures(text, text.split())
+    tokens = [*vocabulary, *starts, *(f"\0\0{k} {int(v * 10)}".encode() for k, v in shares.items())]
     buckets = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens)) >> np.uint64(64 - FEATURE_BITS)
-    return quality if own else [BAD] * len(quality), toxicity, np.unique(buckets).astype(np.int32)
+    return np.unique(buckets).astype(np.int32)
 
 
-def _judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [judge(text.as_py()) for text in batch.column("text")]
-        columns = list(zip(*rows)) or [[], [], []]
-        votes, numbers = pa.list_(pa.int8()), pa.list_(pa.int32())
+        rows = [votes_on(text.as_py() or b"") for text in batch.column("text")]
+        columns = list(zip(*rows)) or [[], []]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(columns[0], votes), pa.array(columns[1], votes), pa.array(columns[2], numbers)],
-            names=["id", "quality", "toxicity", "features"],
+            [batch.column("id"), *(pa.array(c, pa.list_(pa.int8())) for c in columns)], names=["id", "quality", "toxicity"]
         )
 
 
+def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [features_of(text.as_py() or b"") for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int32()))], names=["id", "features"])
+
+
+def _score_batches(quality: np.ndarray, toxicity: np.ndarray) -> Callable:
+    def bad(weights: np.ndarray, rows: np.ndarray) -> float:
+        return float(1 / (1 + np.exp(-np.clip(weights[rows].sum() + weights[-1], -50, 50))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good, toxic = [], []
+            for text in batch.column("text"):
+                text = text.as_py() or b""
+                rows = features_of(text)
+                good.append(1 - bad(quality, rows) if text.split() else 0.0)
+                toxic.append(bad(toxicity, rows) if text.split() else 0.0)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(good, pa.float64()), pa.array(toxic, pa.float64())], names=["id", "quality", "toxicity"]
+            )
+
+    return run
+
+
 def bad_probability(votes: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.ndarray:
     """The probability that each pattern of votes is of a bad document.
 
     ``votes`` has a row for each pattern and a column for each rule, ``counts`` says how
-    often each pattern occurs. Each rule knows one kind of bad document and votes good on
-    all others, so the start takes a single bad vote seriously.
+    often each pattern occurs. A rule knows some kinds of bad documents and votes good on
+    the others, so the start takes a single bad vote seriously.
     """
     cast = votes != ABSTAIN
     bad = np.where((votes == BAD).any(axis=1), 0.9, 0.1)
@@ -119,40 +157,53 @@ def fit_scorer(features: list[np.ndarray], target: np.ndarray, seed: int = 1) ->
     return weights
 
 
-def _scorer(weights: np.ndarray) -> Callable:
-    @F.pandas_udf("double")
-    def score(features: pd.Series) -> pd.Series:
-        sums = np.array([weights[rows].sum() for rows in features]) + weights[-1]
-        return pd.Series(1 / (1 + np.exp(-np.clip(sums, -50, 50))))
-
-    return score("features")
-
-
-def score_quality(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, annotated: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, quality, toxicity, keep`` for every row of ``docs``.
 
-    Both scores lie between 0 and 1; a document is kept if its quality is at least 0.5 and its
-    toxicity below. Null texts and texts without words have quality 0. Repeated rows are judged
-    alike. An empty table gives an empty result. Other columns are ignored.
+    ``annotated(id, quality, toxic)`` has earlier judgements, 1 or 0 or null, of some documents;
+    it may be empty. Both scores lie between 0 and 1; a document is kept if its quality is at least
+    0.5 and its toxicity below. Null texts and texts without words have quality and toxicity 0.
+    Repeated rows are judged alike. An empty table gives an empty result. Other columns are ignored.
+
+    Votes are counted over all documents. The scorer is fitted on at most TRAINING_ROWS
+    of them: annotated ones, or any if none is.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, quality array<byte>, toxicity array<byte>, features array<int>"
-    judged = workspace.materialize(texts.mapInArrow(_judge_batches, schema), f"{work_dir}/judged")
-    sample = judged.orderBy(F.xxhash64("id"), F.xxhash64("features")).limit(TRAINING_ROWS).toPandas()
-    scores = {}
-    for kind in ("quality", "toxicity"):
-        patterns = judged.groupBy(kind).count().toPandas()
-        known = {tuple(v): i for i, v in enumerate(patterns[kind])}
-        bad = bad_probability(np.array([list(v) for v in known], int), patterns["count"].to_numpy(float)) if known else np.zeros(0)
-        target = np.array([bad[known[tuple(v)]] for v in sample[kind]])
-        scores[kind] = _scorer(fit_scorer(sample["features"].to_list(), target))
-    empty = F.array_min("quality") == BAD
-    return judged.select(
-        "id", F.when(empty, F.lit(0.0)).otherwise(1 - scores["quality"]).alias("quality"), scores["toxicity"].alias("toxicity")
-    ).withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
+    kind = texts.schema["id"].dataType.simpleString()
+    verdict = lambda column, bad: F.array(F.when(column.isNull(), ABSTAIN).when(column == bad, BAD).otherwise(GOOD).cast("byte"))
+    known = annotated.groupBy("id").agg(F.min("quality").alias("was_good"), F.max("toxic").alias("was_toxic"))
+    judged = texts.mapInArrow(_vote_batches, f"id {kind}, quality array<byte>, toxicity array<byte>").join(known, "id", "left")
+    votes = workspace.materialize(
+        judged.select(
+            "id",
+            F.concat("quality", verdict(F.col("was_good"), 0)).alias("quality"),
+            F.concat("toxicity", verdict(F.col("was_toxic"), 1)).alias("toxicity"),
+            (F.col("was_good").isNotNull() | F.col("was_toxic").isNotNull()).alias("annotated"),
+        ),
+        f"{work_dir}/votes",
+    )
+    # That no rule objects says little where rules are blind, so annotated documents teach alone if there are any.
+    candidates = votes.where("id IS NOT NULL")
+    if candidates.where("annotated").limit(1).count():
+        candidates = candidates.where("annotated")
+    sample = candidates.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
+    chosen = workspace.materialize(sample, f"{work_dir}/sample")
+    # At most TRAINING_ROWS ids.
+    found = texts.join(F.broadcast(chosen), "id").select("id", "text").mapInArrow(_feature_batches, f"id {kind}, features array<int>")
+    examples = chosen.join(found, "id").orderBy(F.xxhash64("id"), "id").toPandas()
+    weights = {}
+    for name in ("quality", "toxicity"):
+        patterns = votes.groupBy(name).count().toPandas()
+        rows = {tuple(v): i for i, v in enumerate(patterns[name])}
+        bad = bad_probability(np.array([list(v) for v in rows], int), patterns["count"].to_numpy(float)) if rows else np.zeros(0)
+        weights[name] = fit_scorer(examples["features"].to_list(), np.array([bad[rows[tuple(v)]] for v in examples[name]]))
+    scored = texts.mapInArrow(_score_batches(weights["quality"], weights["toxicity"]), f"id {kind}, quality double, toxicity double")
+    return scored.withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality, toxicity and whether to keep it, for every document."""
+    """Quality, toxicity and whether to keep it, for every document; a quarter of the annotations is held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return score_quality(docs, workspace.new_run_dir(spark, "quality")).withColumnRenamed("id", "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id"), 4, 2))
+    scores = score_quality(docs, labels.withColumnRenamed("doc_id", "id"), workspace.new_run_dir(spark, "quality"))
+    return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id"), 4, 2).alias("held_out"), "quality", "toxicity", "keep")
