@@ -26,23 +26,28 @@ from sightline.operators import graph
 
 COSINE = 0.9
 CODES = 192
-# In units of 1 / sqrt(dimensions), the spread of a random direction's cosine.
-CAP = 3.2
+# Filters that hold a random vector, on average; sets how close to a direction they reach.
+HITS = 32
 BLOCK = 1024
 
 
-def directions(dims: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The random directions of either half, each of length 1 / sqrt(2)."""
+def directions(dims: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray, float]:
+    """The random directions of either half, each of length 1 / sqrt(2), and the least cosine of a filter."""
     rng = np.random.default_rng([seed, dims])
-    codes = (rng.standard_normal((CODES, dims - dims // 2)), rng.standard_normal((CODES, dims // 2)))
-    return tuple(c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) / np.sqrt(2) for c in codes)
+    halves = (dims - dims // 2, dims // 2)
+    codes = [rng.standard_normal((CODES, n)) for n in halves]
+    codes = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) / np.sqrt(2) for c in codes]
+    trial = rng.standard_normal((200, dims))
+    trial /= np.linalg.norm(trial, axis=1, keepdims=True)
+    cosines = (trial[:, : halves[0]] @ codes[0].T)[:, :, None] + (trial[:, halves[0] :] @ codes[1].T)[:, None, :]
+    return codes[0], codes[1], float(np.quantile(cosines, 1 - HITS / CODES**2))
 
 
-def filters(unit: np.ndarray, codes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def filters(unit: np.ndarray, codes: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
     """Sorted numbers of all filters that hold the vector; its best filter if none does."""
     left, right = codes[0] @ unit[: codes[0].shape[1]], codes[1] @ unit[codes[0].shape[1] :]
     order = np.argsort(-right)
-    bound = min(CAP / np.sqrt(len(unit)), left.max() + right.max())
+    bound = min(codes[2], left.max() + right.max())
     # For each left direction, the right ones that are good enough are a prefix.
     hits = np.searchsorted(-right[order], left - bound, side="right")
     rows = np.repeat(np.arange(CODES), hits)
