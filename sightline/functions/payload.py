@@ -133,7 +133,8 @@ def payload_status(text: Column, utf8_ok: Column, wrapped: Column) -> Column:
     suspicious = F.exists(
         faces, lambda f: F.coalesce(F.exists(f["vids"], _looks_nested), F.lit(False))
     )
-    bad_vids = F.when(suspicious, _nested_vids(text)).otherwise(F.lit(False))
+    # If that second parse fails, a container inside vids is itself malformed.
+    bad_vids = F.when(suspicious, F.coalesce(_nested_vids(text), F.lit(True))).otherwise(F.lit(False))
     return (
         F.when(is_empty_text(text), F.lit(EMPTY))
         .when(~utf8_ok, F.lit(MALFORMED))

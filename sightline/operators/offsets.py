@@ -23,19 +23,15 @@ POSITION = ["topic", "partition", "offset"]
 
 # Offsets per block for ordered work inside a partition.
 DEFAULT_BLOCK = 1_000_000
-# Largest row count we are willing to broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Write ``df`` once to the shared workspace and broadcast it if it has at most ``limit`` rows.
+def computed_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared workspace and return the written table.
 
-    The side is computed a single time; its row count comes from the written
-    table. Beyond the limit the written table joins by a shuffle instead.
+    Used for small join sides. Spark knows the size of a written table in bytes and
+    broadcasts it if it is small enough.
     """
-    spark = df.sparkSession
-    written = workspace.materialize(df, workspace.new_run_dir(spark, "small_sides"))
-    return F.broadcast(written) if written.count() <= limit else written
+    return workspace.materialize(df, workspace.new_run_dir(df.sparkSession, "small_sides"))
 
 
 def distinct_offsets(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +72,7 @@ def with_previous_offset(positions: DataFrame, carry: Sequence[str] = (), block:
         *PARTITION_KEY, "_block", F.lag("_block_last").over(wb).alias("_carry_offset")
     ).where(F.col("_carry_offset").isNotNull())
 
-    summary = broadcast_if_small(summary)
+    summary = computed_once(summary)
 
     firsts = inner.where(F.col("previous_offset").isNull())
     rest = inner.where(F.col("previous_offset").isNotNull())
@@ -118,7 +114,7 @@ def batch_of(offset: Column, first: Column, width: int) -> Column:
 def with_batch_ids(positions: DataFrame, width: int) -> DataFrame:
     """Tag each position with its catch-up batch of ``width`` offsets per partition."""
     firsts = positions.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_first"))
-    tagged = positions.join(broadcast_if_small(firsts), PARTITION_KEY)
+    tagged = positions.join(computed_once(firsts), PARTITION_KEY)
     return tagged.withColumn("batch_id", batch_of(F.col("offset"), F.col("_first"), width)).drop("_first")
 
 
@@ -177,7 +173,7 @@ def positions_after(positions: DataFrame, saved: DataFrame) -> DataFrame:
     ``saved`` has one row per (topic, partition) with ``committed_offset``.
     """
     joined = positions.join(
-        broadcast_if_small(saved.select(*PARTITION_KEY, "committed_offset")), PARTITION_KEY, "left"
+        computed_once(saved.select(*PARTITION_KEY, "committed_offset")), PARTITION_KEY, "left"
     )
     keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return joined.where(keep).drop("committed_offset")

@@ -176,7 +176,7 @@ def per_batch_counts(spark: SparkSession, folder: str, width: int, key: list[str
     """Counts within each catch-up batch of ``width`` offsets per partition."""
     recs = T.capture_records(spark, folder)
     firsts = recs.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
-    tagged = recs.join(O.broadcast_if_small(firsts), ["topic", "partition"]).withColumn(
+    tagged = recs.join(O.computed_once(firsts), ["topic", "partition"]).withColumn(
         "batch_id", O.batch_of(F.col("offset"), F.col("_first"), width)
     )
     fields = [k for k in key if k != "vid"]

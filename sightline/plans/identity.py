@@ -67,7 +67,11 @@ def vid_alias_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_components(spark: SparkSession, records: DataFrame, work_dir: str) -> DataFrame:
     """Per vid its identity (smallest vid of its alias component) and component size."""
-    edges = alias_pairs(records).select(F.col("vid_a").alias("src"), F.col("vid_b").alias("dst"))
+    # The smallest vid of a face with each of the others connects the face; all pairs aren't needed.
+    msgs = M.with_face_vids(M.ok_messages(records, POSITION))
+    face = msgs.select(F.explode(_face_sets(F.col("face_vids"))).alias("vids")).where(F.size("vids") > 1)
+    others = F.explode(F.slice("vids", 2, F.size("vids") - 1))
+    edges = face.select(F.col("vids")[0].alias("src"), others.alias("dst")).distinct()
     edges = workspace.materialize(edges, f"{work_dir}/alias_edges")
     linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     # Only vids with an alias take part in the rounds; every other vid is
