@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,8 @@ def _filter_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if unit is None:
                 found.append(None)
                 continue
-            codes.setdefault(len(unit), directions(len(unit)))
+            if len(unit) not in codes:
+                codes[len(unit)] = directions(len(unit))
             found.append(filters(unit, codes[len(unit)]))
         yield batch.assign(filters=found)
 
@@ -92,25 +94,71 @@ def _labels(linked: np.ndarray) -> np.ndarray:
         label = best
 
 
-def _compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Links within one pair of blocks of a filter, each counted under the first filter that both vectors share."""
-    filter_, _, low, high = key
-    rows = rows.sort_values("id", ignore_index=True)
-    units = np.stack([_unit(v) for v in rows["vector"]])
+def _units(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length, all with a direction, as rows of length 1 in double precision."""
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    x = flat.reshape(len(vectors), -1)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _share_earlier(earlier: pa.Array) -> np.ndarray:
+    """Which rows have a filter in common among the ones before the present filter."""
+    owner = np.repeat(np.arange(len(earlier)), earlier.value_lengths().to_numpy(zero_copy_only=False))
+    _, place, count = np.unique(earlier.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Filters of a single row are common to none.
+    number = np.cumsum(count > 1) - 1
+    common = count[place] > 1
+    owner, place = owner[common], number[place[common]]
+    shared = np.zeros((len(earlier), len(earlier)), bool)
+    for start in range(0, int((count > 1).sum()), BLOCK):
+        now = (place >= start) & (place < start + BLOCK)
+        held = np.zeros((len(earlier), BLOCK), np.float32)
+        held[owner[now], place[now] - start] = 1
+        shared |= held @ held.T > 0
+    return shared
+
+
+def _compare(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Ids, links and groups within one pair of blocks of a filter.
+
+    A link counts under the first filter that both vectors share.
+    """
+    units = _units(rows.column("vector"))
     linked = units @ units.T >= COSINE
     np.fill_diagonal(linked, False)
-    block = rows["block"].to_numpy()
-    if low != high:
+    block = rows.column("block").to_numpy()
+    if rows.column("low")[0] != rows.column("high")[0]:
         linked &= block[:, None] != block[None, :]
-    one, two = np.nonzero(np.triu(linked))
-    sets = rows["filters"].to_list()
-    mine = np.array([np.intersect1d(sets[a], sets[b], assume_unique=True)[0] == filter_ for a, b in zip(one, two)], bool)
-    weight, links = rows["weight"].to_numpy(), np.zeros(len(rows), np.int64)
-    np.add.at(links, one[mine], weight[two[mine]])
-    np.add.at(links, two[mine], weight[one[mine]])
-    ids = rows["id"].to_numpy()
-    out = pd.DataFrame({"id": ids, "links": links, "group": ids[_labels(linked)]})
-    return out[(out["links"] > 0) | (out["group"] != out["id"])]
+    near = np.flatnonzero(linked.any(axis=1))
+    if not len(near):
+        return None
+    linked, rows = linked[np.ix_(near, near)], rows.take(pa.array(near))
+    ids, weight = rows.column("id").to_numpy(), rows.column("weight").to_numpy()
+    links = (linked & ~_share_earlier(rows.column("earlier"))) @ weight
+    return ids, links, ids[_labels(linked)]
+
+
+def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each run of rows with equal keys; a run has two blocks at most and may go on in the next batch."""
+
+    def results(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            found = _compare(rows.slice(start, end - start)) if end - start > 1 else None
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["id", "links", "group"])
+
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        if not rows.num_rows:
+            continue
+        keys = np.stack([rows.column(k).to_numpy() for k in ("filter", "dims", "low", "high")])
+        bounds = np.concatenate(([0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1))
+        yield from results(rows, bounds)
+        rest = rows.slice(bounds[-1])
+    if rest is not None:
+        yield from results(rest, np.array([0, rest.num_rows]))
 
 
 def link_vectors(vectors: DataFrame, work_dir: str, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -133,7 +181,7 @@ def link_vectors(vectors: DataFrame, work_dir: str, id_col: str = "vec_id", vect
     filtered = workspace.materialize(
         single.mapInPandas(_filter_batches, f"id long, vector {kind}, weight long, filters array<int>"), f"{work_dir}/filters"
     )
-    keyed = filtered.where("filters IS NOT NULL").withColumn("dims", F.size("vector")).withColumn("filter", F.explode("filters"))
+    keyed = filtered.where("filters IS NOT NULL").withColumn("dims", F.size("vector")).select("*", F.posexplode("filters").alias("place", "filter"))
     sizes = keyed.groupBy("filter", "dims").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     # A vector in block i takes part in the comparisons (i, j) for all blocks j.
     dealt = (
@@ -143,10 +191,13 @@ def link_vectors(vectors: DataFrame, work_dir: str, id_col: str = "vec_id", vect
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
     )
+    # Rows of one comparison lie together in id order, so that the smallest id names a group.
+    key = ["filter", "dims", "low", "high"]
     found = workspace.materialize(
-        dealt.select("filter", "dims", "low", "high", "id", "vector", "weight", "filters", "block")
-        .groupBy("filter", "dims", "low", "high")
-        .applyInPandas(_compare, "id long, links long, `group` long"),
+        dealt.select(*key, "id", "vector", "weight", "block", F.slice("filters", F.lit(1), F.col("place")).alias("earlier"))
+        .repartition(*key)
+        .sortWithinPartitions(*key, "id")
+        .mapInArrow(_compare_batches, "id long, links long, `group` long"),
         f"{work_dir}/links",
     )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
