@@ -67,13 +67,17 @@ QUALITY_RULES = {
 }
 
 
+def insult_votes(text: bytes) -> list[int]:
+    vocabulary = {w.strip(_EDGES) for w in text.lower().split()}
+    return [BAD if vocabulary & words else GOOD for words in _LISTS]
+
+
 def votes_on(text: bytes) -> tuple[list[int], list[int]]:
     """The rules' votes on quality and on toxicity."""
     own = text.split()
     shares = measures(text, own)
     quality = [BAD if shares[k] >= high else GOOD if shares[k] <= low else ABSTAIN for k, (low, high) in QUALITY_RULES.items()]
-    vocabulary = {w.strip(_EDGES) for w in text.lower().split()}
-    return quality if own else [BAD] * len(quality), [BAD if vocabulary & words else GOOD for words in _LISTS]
+    return quality if own else [BAD] * len(quality), insult_votes(text)
 
 
 def features_of(text: bytes) -> np.ndarray:
@@ -101,7 +105,9 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int32()))], names=["id", "features"])
 
 
-def _score_batches(quality: np.ndarray, toxicity: np.ndarray) -> Callable:
+def _score_batches(quality: np.ndarray, toxicity: np.ndarray, insulting: dict[tuple, float]) -> Callable:
+    """Score texts; ``insulting`` has the probability that a pattern of insult votes is of a toxic document."""
+
     def bad(weights: np.ndarray, rows: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(weights[rows].sum() + weights[-1], -50, 50))))
 
@@ -112,7 +118,7 @@ def _score_batches(quality: np.ndarray, toxicity: np.ndarray) -> Callable:
                 text = text.as_py() or b""
                 rows = features_of(text)
                 good.append(1 - bad(quality, rows) if text.split() else 0.0)
-                toxic.append(bad(toxicity, rows) if text.split() else 0.0)
+                toxic.append(max(bad(toxicity, rows), insulting.get(tuple(insult_votes(text)), 0.0)) if text.split() else 0.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(good, pa.float64()), pa.array(toxic, pa.float64())], names=["id", "quality", "toxicity"]
             )
@@ -161,7 +167,7 @@ def score_quality(docs: DataFrame, annotated: DataFrame, work_dir: str, id_col:
     """``id, quality, toxicity, keep`` for every row of ``docs``.
 
     ``annotated(id, quality, toxic)`` has earlier judgements, 1 or 0 or null, of some documents;
-    it may be empty. Both scores lie between 0 and 1; a document is kept if its quality is at least
+    it may be empty. Toxicity is the higher of the scorer's and the votes' probability. Both scores lie between 0 and 1; a document is kept if its quality is at least
     0.5 and its toxicity below. Null texts and texts without words have quality and toxicity 0.
     Repeated rows are judged alike. An empty table gives an empty result. Other columns are ignored.
 
@@ -197,7 +203,9 @@ def score_quality(docs: DataFrame, annotated: DataFrame, work_dir: str, id_col:
         rows = {tuple(v): i for i, v in enumerate(patterns[name])}
         bad = bad_probability(np.array([list(v) for v in rows], int), patterns["count"].to_numpy(float)) if rows else np.zeros(0)
         weights[name] = fit_scorer(examples["features"].to_list(), np.array([bad[rows[tuple(v)]] for v in examples[name]]))
-    scored = texts.mapInArrow(_score_batches(weights["quality"], weights["toxicity"]), f"id {kind}, quality double, toxicity double")
+    # A few insults hardly move the scorer in a long text, so what the votes alone say counts too.
+    insulting = {tuple(v[:-1]): float(bad[i]) for v, i in rows.items() if v[-1] == ABSTAIN}
+    scored = texts.mapInArrow(_score_batches(weights["quality"], weights["toxicity"], insulting), f"id {kind}, quality double, toxicity double")
     return scored.withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
 
 

@@ -183,6 +183,7 @@ def test_quality(spark, work):
     good = [prose(rng, 200) + "." for _ in range(40)]
     junk = ["again " * 200] * 6 + [" ".join(w.upper() + "!!" for w in prose(rng, 200).split()) for _ in range(6)]
     rude = [f"{prose(rng, 90)} you idiot, worthless scum {prose(rng, 90)}." for _ in range(12)]
+    rude.append(f"{prose(rng, 3000)} you idiot, worthless scum {prose(rng, 3000)}.")
     docs = spark.createDataFrame(list(enumerate([*good, *junk, *rude, None, ""])), "doc_id long, text string")
     none = spark.createDataFrame([], "id long, quality int, toxic int")
     keep = {r["id"]: r["keep"] for r in quality.score_quality(docs, none, work).collect()}
