@@ -1,5 +1,7 @@
 """Streaming job bodies run directly on batches cut from a table, copies and replays included."""
 
+import datetime as dt
+import json
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from sightline import workspace
 from sightline.plans import counts as PC
 from sightline.plans import messages as PM
 from sightline.sources import tables as T
-from sightline.streaming import counting, landing, upsert
+from sightline.sources.topic import landed_stream
+from sightline.streaming import counting, landing, stateful, upsert
 from tests.conftest import data_dir
 
 
@@ -60,3 +63,27 @@ def test_upsert_table_merges_and_compacts(spark):
     got = {(r[0], r[1], r[2]): r[3] for r in table.read(spark).collect()}
     want = {(r[0], r[1], r[2]): r[3] for r in PC.daily_counts(spark, folder).collect()}
     assert got == want
+
+
+def test_windows_count_captures_of_fast_clocks(spark):
+    """Made-up captures: on time, of a clock a day ahead, and one that comes after its window closed."""
+    run = workspace.new_run_dir(spark, "windows_test")
+    start = dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc)
+    day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
+    parts = [
+        [("on time", start, start), ("fast", start + day, start)],
+        [("on time", start + 3 * hour, start + 3 * hour)],
+        [("late", start, start + 3 * hour)],
+    ]
+    for number, part in enumerate(parts):
+        rows = []
+        for offset, (camera, captured, landed) in enumerate(part):
+            value = {"cameraId": camera, "captureTime": str(int(captured.timestamp())), "captureFaces": [{"vids": ["v"]}]}
+            rows.append((None, json.dumps(value).encode(), "t", number, offset, landed, 0))
+        spark.createDataFrame(rows, T.RECORDS_SCHEMA).write.mode("append").parquet(f"{run}/topic")
+        topic = landed_stream(spark, f"{run}/topic", files_per_trigger=10)
+        for name, job in (("windows", stateful.windowed_camera_counts), ("ahead", stateful.clock_ahead_sightings)):
+            stateful.append_rows(job(topic), f"{run}/{name}", f"{run}/checkpoint_{name}", {"availableNow": True}).awaitTermination()
+    got = stateful.all_window_counts(spark, f"{run}/windows", f"{run}/ahead")
+    got = {(r["camera_id"], r["start"], r["sightings"]) for r in got.selectExpr("*", "unix_seconds(window_start) AS start").collect()}
+    assert got == {("on time", int(start.timestamp()), 1), ("fast", int((start + day).timestamp()), 1)}
