@@ -203,6 +203,37 @@ def test_repeated_lines(spark, work):
     assert kept == dict(enumerate(expected))
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_every_similar_line_is_found(spark, work):
+    """Made-up lines of 9 to 150 characters with as many edits as are allowed, spread evenly or at random."""
+    rng = random.Random(12)
+    texts = []
+    for length in [*range(9, 60, 2), *range(60, 150, 15)]:
+        line = prose(rng, length)[:length].strip()
+        for even in (True, False):
+            edited, edits = list(line), len(line) // 10
+            for n in range(edits):
+                at = (n + 1) * len(line) // (edits + 1) if even else rng.randrange(len(edited))
+                edited[at : at + 1] = rng.choice((["z"], ["z", edited[at]], []))
+            texts += [line, "".join(edited).strip()]
+    label = list(range(len(texts)))
+    near = lambda a, b: abs(len(a) - len(b)) <= max(len(a), len(b)) // 10 and edit_distance(a, b) <= max(len(a), len(b)) // 10
+    links = [(i, j) for j in range(len(texts)) for i in range(j) if near(texts[i], texts[j])]
+    for _ in texts:
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["id"] for r in lines.repeated_lines(docs, work).collect()} == {i for i, first in enumerate(label) if first < i}
+
+
 def test_empty_tables(spark, docs, work):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none, f"{work}/a").count() == 0
