@@ -1,7 +1,7 @@
 """Near-duplicate vectors by spherical-cap filters.
 
 A filter is a direction on the sphere, and a vector is in the filter if its cosine with
-the direction is large enough. Two vectors with a cosine of 0.9 share many filters, two
+the direction is large enough, or if the filter is among its best ones. Two vectors with a cosine of 0.9 share many filters, two
 unrelated ones hardly any. The directions are a product code: each half of the dimensions
 has CODES random directions, and any pair of them, one from each half, is a filter. So a
 vector needs its product with 2 * CODES directions only, and the filters above the bound
@@ -29,6 +29,8 @@ COSINE = 0.9
 CODES = 192
 # Filters that hold a random vector, on average; sets how close to a direction they reach.
 HITS = 32
+# Filters that hold any vector, at least. Vectors far from most directions would else miss their neighbours.
+LEAST_HITS = 32
 BLOCK = 1024
 
 
@@ -45,10 +47,12 @@ def directions(dims: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray, float]
 
 
 def filters(unit: np.ndarray, codes: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
-    """Sorted numbers of all filters that hold the vector; its best filter if none does."""
+    """Sorted numbers of all filters that hold the vector; its LEAST_HITS best ones if fewer do."""
     left, right = codes[0] @ unit[: codes[0].shape[1]], codes[1] @ unit[codes[0].shape[1] :]
     order = np.argsort(-right)
-    bound = min(codes[2], left.max() + right.max())
+    # The best sums are made of the best directions of either half. The margin is for rounding.
+    best = np.add.outer(np.sort(left)[-LEAST_HITS:], right[order[:LEAST_HITS]]).ravel()
+    bound = min(codes[2], np.partition(best, -LEAST_HITS)[-LEAST_HITS] - 1e-12)
     # For each left direction, the right ones that are good enough are a prefix.
     hits = np.searchsorted(-right[order], left - bound, side="right")
     rows = np.repeat(np.arange(CODES), hits)

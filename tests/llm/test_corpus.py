@@ -167,6 +167,19 @@ def test_vector_links(spark, work):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(100, 100 + len(odd)))
 
 
+@pytest.mark.parametrize("cosine", [0.901, 0.95, 0.98])
+def test_isolated_vectors_share_a_filter(cosine):
+    rng = np.random.default_rng(7)
+    one, off = rng.standard_normal((2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    off -= (off * one).sum(axis=1, keepdims=True) * one
+    two = cosine * one + np.sqrt(1 - cosine**2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+    codes = embeddings.directions(64)
+    held = [(embeddings.filters(a, codes), embeddings.filters(b, codes)) for a, b in zip(one, two)]
+    assert min(len(f) for pair in held for f in pair) >= embeddings.LEAST_HITS
+    assert sum(len(np.intersect1d(a, b)) == 0 for a, b in held) <= 1
+
+
 def test_language_model(docs, rows, work):
     counts = Counter(w.lower() for r in rows for w in words_of(r[1]))
     total, distinct = sum(counts.values()) + len(rows), len(counts) + 1
