@@ -180,7 +180,7 @@ def _best_threshold(rows: DataFrame, cut_points: dict[str, list[float]]) -> tupl
 
 def learn_rules(
     labelled: DataFrame, good_col: str, features: Sequence[str] = FEATURES,
-    max_rules: int = 8, max_thresholds: int = 4, min_precision: float = 0.8, cuts: int = 32,
+    max_rules: int = 8, max_thresholds: int = 4, min_precision: float = 0.8, cuts: int = 100,
 ) -> DecisionList:
     """Learn which rows to reject from ``labelled``: numeric ``features`` and ``good_col`` (1 good, 0 bad).
 
@@ -232,7 +232,9 @@ def _pruned(held_out: DataFrame, thresholds: list[Threshold]) -> Rule | None:
     if not shares:
         return None
     precision, i = max(shares)
-    return Rule(tuple(thresholds[: 1 - i]), precision)
+    # A later threshold on the same side of a feature is the tighter one.
+    tightest = {(t.feature, t.above): t for t in thresholds[: 1 - i]}
+    return Rule(tuple(tightest.values()), precision)
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
