@@ -186,17 +186,17 @@ def learn_rules(
 
     Rows with a null label or a null feature are left out; without any bad row the list
     is empty. Equal gains go to the first feature and the smallest threshold. A third of the rows,
-    drawn by a hash of their statistics, is held out for pruning. A rule needs a share of
+    drawn by a hash of all columns, is held out for pruning; an id among the columns spreads equal texts over both parts. A rule needs a share of
     ``min_precision`` bad rows among the held-out rows that it covers.
     """
     spark = labelled.sparkSession
     rows = labelled.select(
-        *[F.col(f).cast("double").alias(f) for f in features], (F.col(good_col) == 0).alias("_bad")
+        *[F.col(f).cast("double").alias(f) for f in features], (F.col(good_col) == 0).alias("_bad"),
+        (F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) == 0).alias("_held_out"),
     ).dropna()
     cut_points = _cut_points(rows, features, cuts)
     binned = rows.select(
         "*",
-        (F.pmod(F.xxhash64(*features), F.lit(3)) == 0).alias("_held_out"),
         *[_bin(f, points).alias(f"_bin_{f}") for f, points in cut_points.items()],
     )
     rest = workspace.materialize(binned, workspace.new_run_dir(spark, "quality_rules"))
