@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def composite_key(*fields: Column) -> Column:
     return F.concat_ws("\t", *fields)
 
 
-def count_line(counts: DataFrame) -> Column:
-    """``--------------did<vid>\\t<camera>\\t<mmdd>:<sightings>`` for a daily count row."""
-    key = composite_key(F.col("vid"), F.col("camera_id"), F.col("mmdd"))
-    return F.concat(F.lit(LINE_PREFIX), key, F.lit(":"), F.col("sightings").cast("string"))
+def count_line(counts: DataFrame, key: Sequence[str] = ("vid", "camera_id", "mmdd")) -> Column:
+    """``--------------did<vid>\\t<camera>\\t...:<sightings>`` for a row of counts by ``key``."""
+    fields = composite_key(*[counts[k] for k in key])
+    return F.concat(F.lit(LINE_PREFIX), fields, F.lit(":"), counts["sightings"].cast("string"))

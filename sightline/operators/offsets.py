@@ -5,13 +5,15 @@ nothing here orders a whole partition in one window. Ordered work is done
 per *block* of ``block`` consecutive offsets (bounded size), and the
 neighbour across a block boundary comes from a small per-block summary.
 Tables that are small by construction (one row per partition, per block or
-per consumer group and partition) are broadcast only after their row count
-is checked against a limit.
+per consumer group and partition) are written once; Spark then knows their size
+and broadcasts them if they are small enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -167,16 +169,20 @@ def current_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def positions_after(positions: DataFrame, saved: DataFrame) -> DataFrame:
-    """Positions at or after a saved offset; every offset where no position is saved.
+def from_positions(records: DataFrame, starts: Mapping[tuple[str, int], int]) -> DataFrame:
+    """Records at or after the start offset of their partition; all records of partitions without one.
 
-    ``saved`` has one row per (topic, partition) with ``committed_offset``.
+    ``starts`` maps (topic, partition) to an offset. The condition consists of literals, so a
+    file source skips what lies before it, and it works on streams too.
     """
-    joined = positions.join(
-        computed_once(saved.select(*PARTITION_KEY, "committed_offset")), PARTITION_KEY, "left"
-    )
-    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    return joined.where(keep).drop("committed_offset")
+    if not starts:
+        return records
+    def is_partition(topic: str, number: int) -> Column:
+        return (F.col("topic") == topic) & (F.col("partition") == number)
+
+    unknown = reduce(and_, [~is_partition(*key) for key in starts])
+    unread = [is_partition(*key) & (F.col("offset") >= offset) for key, offset in starts.items()]
+    return records.where(reduce(or_, unread, unknown))
 
 
 def next_positions(positions: DataFrame, group_id: str) -> DataFrame:

@@ -7,8 +7,6 @@ camera or vid is pre-combined before the shuffle.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +15,10 @@ from sightline.functions import render as R
 from sightline.operators import counts as C
 from sightline.operators import messages as M
 from sightline.operators import offsets as O
-from sightline.plans.positions import append_positions, lost_positions, retry_positions, saved_positions
+from sightline.plans.positions import append_positions, retry_positions, saved_commits, start_offsets
 from sightline.sources import tables as T
 from sightline import workspace
 
-log = logging.getLogger(__name__)
-
 SHANGHAI = "Asia/Shanghai"
 
 EXPORT_SCHEMA = (
@@ -256,33 +252,38 @@ def sightings_by_day_export(spark: SparkSession, folder: str, out_dir: str | Non
     )
 
 
+def count_unread(records: DataFrame, commits: DataFrame, group_id: str, out: str, positions: str, fail_on_data_loss: bool = True) -> DataFrame:
+    """Daily counts over the records that ``group_id`` has not read yet; then save its new positions.
+
+    ``commits`` holds all positions saved so far, those of earlier runs in the log at ``positions`` included.
+    The counts are written to ``out`` first and the new positions (last offset read + 1) only after that,
+    so a crash in between repeats the work instead of skipping it.
+    """
+    unread = O.from_positions(records, start_offsets(records, commits, group_id, fail_on_data_loss))
+    counts = workspace.materialize(C.count_sightings(M.usable_sightings(unread, C.DAILY_KEY), C.DAILY_KEY), out)
+    append_positions(positions, O.next_positions(unread.select(*T.POSITION), group_id))
+    return counts
+
+
 def resume_daily_counts(
-    spark: SparkSession, folder: str, group_id: str = "capture-daycount-b", out_dir: str | None = None
+    spark: SparkSession, folder: str, group_id: str = "capture-daycount-b", out_dir: str | None = None,
+    positions: str | None = None, fail_on_data_loss: bool = True,
 ) -> DataFrame:
-    """Daily counts over what ``group_id`` has not processed yet, then save its new positions.
-
-    Each partition starts at the group's saved position, or at the earliest
-    record where it saved none. The counts are written first; the new
-    positions (last offset read + 1) are saved only after that, so a crash in
-    between repeats the work instead of skipping it. Saved positions that are
-    no longer retained are reported in the log and the read starts at the
-    earliest retained record.
+    """Daily counts over what a group has not processed yet, from its saved positions.
+
+    Runs that share the log at ``positions`` each go on where the one before stopped. Without
+    it, the new positions are saved with this run's output and do not carry over. Saved positions
+    that are no longer retained fail the job unless it is told to go on.
     """
-    recs = T.capture_records(spark, folder)
-    saved = saved_positions(spark, folder, group_id)
-    ext = O.partition_extents(O.distinct_offsets(recs), time_col=None)
-    lost = lost_positions(saved, ext).collect()  # at most one row per partition
-    if lost:
-        log.warning(
-            "group %s resumes past lost records in %d partition(s)", group_id, len(lost)
-        )
-    pending = O.positions_after(recs, saved)
     out = out_dir or workspace.new_run_dir(spark, "resume_daily_counts")
-    written = workspace.materialize(
-        C.count_sightings(M.usable_sightings(pending, C.DAILY_KEY), C.DAILY_KEY), f"{out}/counts"
-    )
-    append_positions(spark, f"{out}/positions", O.next_positions(pending.select(*T.POSITION), group_id))
-    return written
+    commits = saved_commits(spark, folder, positions)
+    log_path = positions or f"{out}/positions"
+    return count_unread(T.capture_records(spark, folder), commits, group_id, f"{out}/counts", log_path, fail_on_data_loss)
+
+
+def resume_past_data_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """``resume_daily_counts`` for the default group, told to go on past lost records."""
+    return resume_daily_counts(spark, folder, fail_on_data_loss=False)
 
 
 def org_daily_volume(spark: SparkSession, folder: str) -> DataFrame:

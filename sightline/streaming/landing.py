@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from sightline import workspace
 from sightline.functions import payload as P
 from sightline.sources.tables import POSITION
 
@@ -41,10 +41,9 @@ class LandingJob:
         self.positions = f"{output}/positions"
 
     def _landed(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(LANDED_SCHEMA).parquet(self.table)
-        except AnalysisException:  # nothing landed yet
+        if not workspace.path_exists(spark, self.table):  # nothing landed yet
             return None
+        return spark.read.schema(LANDED_SCHEMA).parquet(self.table)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

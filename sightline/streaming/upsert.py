@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from sightline import workspace
 from sightline.operators import counts as C
 from sightline.operators import messages as M
 
@@ -31,17 +31,15 @@ class DailyCountsTable:
 
     def _base_versions(self, spark: SparkSession) -> list[int]:
         """Compacted versions, from the commit log written after each base."""
-        try:
-            log = spark.read.schema("upto BIGINT").parquet(f"{self.root}/base_log")
-        except AnalysisException:
+        if not workspace.path_exists(spark, f"{self.root}/base_log"):
             return []
+        log = spark.read.schema("upto BIGINT").parquet(f"{self.root}/base_log")
         return sorted({r["upto"] for r in log.collect()})  # one row per compaction
 
     def _deltas(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(DELTA_SCHEMA).parquet(f"{self.root}/deltas")
-        except AnalysisException:
+        if not workspace.path_exists(spark, f"{self.root}/deltas"):
             return None
+        return spark.read.schema(DELTA_SCHEMA).parquet(f"{self.root}/deltas")
 
     def merge_batch(self, counts: DataFrame, batch_id: int) -> None:
         """Upsert one batch's counts (columns vid, camera_id, mmdd, sightings)."""

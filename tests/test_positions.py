@@ -1,11 +1,18 @@
 """Position jobs against their reference SQL in DuckDB, over whole test tables."""
 
 import datetime as dt
+from collections import Counter
 
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
+from sightline.operators import offsets as O
+from sightline.plans import counts
 from sightline.plans import positions as PP
+from sightline.plans import positions_sql as SQL
+from sightline.sources import tables as T
 from tests.conftest import data_dir
 
 SCALES = ["odd", "sf0.01"]
@@ -32,16 +39,16 @@ def duck(scale):
 
 
 CASES = [
-    ("partition_extents", PP.partition_extents, PP.PARTITION_EXTENTS_SQL),
-    ("offset_gaps", lambda s, f: PP.offset_gaps(s, f, block=250), PP.OFFSET_GAPS_SQL),
-    ("offset_gaps_big_blocks", PP.offset_gaps, PP.OFFSET_GAPS_SQL),
-    ("relanded_records", PP.relanded_records, PP.RELANDED_RECORDS_SQL),
-    ("producer_retries", lambda s, f: PP.producer_retries(s, f, block=250), PP.PRODUCER_RETRIES_SQL),
-    ("rate_capped_offset_ranges", PP.rate_capped_offset_ranges, PP.RATE_CAPPED_OFFSET_RANGES_SQL),
-    ("current_positions", PP.current_positions, PP.CURRENT_POSITIONS_SQL),
-    ("consumer_lag", PP.consumer_lag, PP.CONSUMER_LAG_SQL),
-    ("commit_anomalies", PP.commit_anomalies, PP.COMMIT_ANOMALIES_SQL),
-    ("archive_live_reconciliation", PP.archive_live_reconciliation, PP.ARCHIVE_LIVE_RECONCILIATION_SQL),
+    ("partition_extents", PP.partition_extents, SQL.PARTITION_EXTENTS_SQL),
+    ("offset_gaps", lambda s, f: PP.offset_gaps(s, f, block=250), SQL.OFFSET_GAPS_SQL),
+    ("offset_gaps_big_blocks", PP.offset_gaps, SQL.OFFSET_GAPS_SQL),
+    ("relanded_records", PP.relanded_records, SQL.RELANDED_RECORDS_SQL),
+    ("producer_retries", lambda s, f: PP.producer_retries(s, f, block=250), SQL.PRODUCER_RETRIES_SQL),
+    ("rate_capped_offset_ranges", PP.rate_capped_offset_ranges, SQL.RATE_CAPPED_OFFSET_RANGES_SQL),
+    ("current_positions", PP.current_positions, SQL.CURRENT_POSITIONS_SQL),
+    ("consumer_lag", PP.consumer_lag, SQL.CONSUMER_LAG_SQL),
+    ("commit_anomalies", PP.commit_anomalies, SQL.COMMIT_ANOMALIES_SQL),
+    ("archive_live_reconciliation", PP.archive_live_reconciliation, SQL.ARCHIVE_LIVE_RECONCILIATION_SQL),
 ]
 
 
@@ -80,10 +87,48 @@ def test_scan_from_positions(spark, scale):
     folder = data_dir(scale)
     con = duck(scale)
     want = con.execute(
-        f"""WITH cur AS ({PP.CURRENT_POSITIONS_SQL})
+        f"""WITH cur AS ({SQL.CURRENT_POSITIONS_SQL})
         SELECT DISTINCT r.topic, r."partition", r."offset" FROM capture_records r
         LEFT JOIN (SELECT * FROM cur WHERE group_id = 'capture-rawcount-a') c USING (topic, "partition")
         WHERE c.committed_offset IS NULL OR r."offset" >= c.committed_offset"""
     ).fetchall()
     got = PP.scan_past_data_loss(spark, folder).select("topic", "partition", "offset").collect()
     assert rows(got) == rows(want)
+
+
+def totals(*tables):
+    """Sightings per key, summed over tables of counts."""
+    found = Counter()
+    for table in tables:
+        for r in table.collect():
+            found[tuple(r)[:-1]] += r["sightings"]
+    return found
+
+
+def test_runs_go_on_where_the_one_before_stopped(spark, tmp_path):
+    """Three runs share a log of positions; new records land before the second one."""
+    folder, group, log = data_dir("odd"), "capture-daycount-b", f"{tmp_path}/positions"
+    records = T.capture_records(spark, folder)
+    half = records.agg(F.percentile_approx("offset", 0.7)).first()[0]
+
+    def run(number, found):
+        commits = PP.saved_commits(spark, folder, log)
+        return counts.count_unread(found, commits, group, f"{tmp_path}/run-{number}", log, fail_on_data_loss=False)
+
+    first, second, third = run(1, records.where(F.col("offset") < half)), run(2, records), run(3, records)
+    assert first.count() and second.count() and not third.count()
+    assert totals(first, second) == totals(counts.resume_past_data_loss(spark, folder))
+
+
+def test_positions_of_a_scan_carry_over(spark, tmp_path):
+    folder, log = data_dir("odd"), f"{tmp_path}/positions"
+    first = PP.scan_from_positions(spark, folder, fail_on_data_loss=False, positions=log)
+    assert first.count() and not PP.scan_from_positions(spark, folder, positions=log).count()
+
+
+def test_start_offsets_are_literals_for_the_scan(spark):
+    records = O.from_positions(T.capture_records(spark, data_dir("odd")), {("t", 1): 70, ("t", 2): 5})
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(offset,70)" in plan.split("PushedFilters")[1]
