@@ -18,14 +18,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import activity, counts, identity, messages, positions
+from sightline.plans import activity, counts, erasure, identity, messages, positions, report
 from sightline.streaming import live as live_counts
 
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public ``job(spark, folder)`` of the batch plan modules, by name."""
     jobs = {}
-    for module in (messages, counts, positions, activity, identity):
+    for module in (messages, counts, positions, activity, identity, report, erasure):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -95,18 +95,21 @@ def hourly_camera_sightings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def camera_day_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages, faces, sightings and distinct vids per camera and UTC calendar day."""
-    recs = T.capture_records(spark, folder)
-    msgs = M.with_all_vids(M.ok_messages(recs)).where(F.col("capture_seconds").isNotNull())
+def captures_by_day(records: DataFrame) -> DataFrame:
+    """One compact row per distinct ok record with a usable time: camera, UTC date, number of faces and all vids."""
+    msgs = M.with_all_vids(M.ok_messages(records)).where(F.col("capture_seconds").isNotNull())
     msgs = msgs.withColumns(
         {
             "capture_date": P.utc_date(F.col("capture_seconds")),
             "faces": F.size(F.col("msg")["captureFaces"]),
         }
     )
-    compact = M.distinct_positions(msgs, ["camera_id", "capture_date", "faces", "vids"])
-    rows = compact.select(
+    return M.distinct_positions(msgs, ["camera_id", "capture_date", "faces", "vids"])
+
+
+def day_volume(captures: DataFrame) -> DataFrame:
+    """Messages, faces, sightings and distinct vids per camera and date of ``captures_by_day`` rows."""
+    rows = captures.select(
         "camera_id", "capture_date", "faces", F.posexplode_outer("vids").alias("_i", "vid")
     )
     first = F.coalesce(F.col("_i"), F.lit(0)) == 0
@@ -118,6 +121,11 @@ def camera_day_volume(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def camera_day_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, faces, sightings and distinct vids per camera and UTC calendar day."""
+    return day_volume(captures_by_day(T.capture_records(spark, folder)))
+
+
 def top_vids_per_camera(spark: SparkSession, folder: str, k: int = 10, salts: int = 64) -> DataFrame:
     """The ``k`` most sighted vids of each camera (ties: vid ascending).
 
