@@ -19,6 +19,8 @@ unquoted field names. A repeated field name keeps its last value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,17 +33,26 @@ MESSAGE_SCHEMA = (
 
 # The same faces with ``vids`` elements as VARIANT, whose kind tells a
 # string that merely starts with a bracket from a nested array or object.
-_FACES_KINDS_SCHEMA = "m STRUCT<captureFaces: ARRAY<STRUCT<vids: ARRAY<VARIANT>>>>"
+_FACES_KINDS_SCHEMA = "m ARRAY<STRUCT<captureFaces: ARRAY<STRUCT<vids: ARRAY<VARIANT>>>>>"
 
-# The payload is parsed wrapped as {"m": <payload>, "_end": 1}. Text after the
-# closing brace of the payload then breaks the wrapper or hides the ``_end``
-# marker, which plain from_json would silently ignore.
-_WRAPPED_SCHEMA = f"m STRUCT<{MESSAGE_SCHEMA}>, _end INT, _corrupt STRING"
+# The payload is parsed wrapped as {"m": [<payload>], "_end": 1}. Text after the
+# closing brace of the payload then breaks the wrapper or adds an element to ``m``,
+# while plain from_json would silently ignore it.
+_WRAPPED_SCHEMA = f"m ARRAY<STRUCT<{MESSAGE_SCHEMA}>>, _end INT, _corrupt STRING"
 
 # Same wrapper, with every top-level field kept as VARIANT to see its JSON kind.
 _SHAPE_SCHEMA = (
-    "m STRUCT<cameraId VARIANT, captureTime VARIANT, orgIds VARIANT, "
-    "captureFaces VARIANT>, _end INT, _corrupt STRING"
+    "m ARRAY<STRUCT<cameraId VARIANT, captureTime VARIANT, orgIds VARIANT, "
+    "captureFaces VARIANT>>, _end INT, _corrupt STRING"
+)
+
+# Top-level members one by one, repeated names included.
+_MEMBERS_SCHEMA = "m ARRAY<MAP<STRING, VARIANT>>, _end INT, _corrupt STRING"
+
+# What precedes a number outside of strings (whole strings, names, other characters), then the number.
+_NUMBERS = (
+    r'''\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[A-Za-z_$][\w$]*+|[^"'\w$-])*+)'''
+    r"(-?\d[\w.+-]*+)"
 )
 
 JSON_OPTIONS = {
@@ -94,7 +105,7 @@ def is_empty_text(text: Column) -> Column:
 
 
 def _wrap(text: Column) -> Column:
-    return F.concat(F.lit('{"m":'), text, F.lit(',"_end":1}'))
+    return F.concat(F.lit('{"m":['), text, F.lit('],"_end":1}'))
 
 
 def parse_wrapped(text: Column, utf8_ok: Column) -> Column:
@@ -102,6 +113,75 @@ def parse_wrapped(text: Column, utf8_ok: Column) -> Column:
     return F.from_json(F.when(utf8_ok, _wrap(text)), _WRAPPED_SCHEMA, JSON_OPTIONS)
 
 
+def message_of(wrapped: Column) -> Column:
+    """The parsed message; null unless the payload was one object."""
+    return F.when(F.size(wrapped["m"]) == 1, F.get(wrapped["m"], F.lit(0)))
+
+
+def _is_rendered_decimal(v: Column) -> Column:
+    return F.coalesce(v.contains(".") & v.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$"), F.lit(False))
+
+
+def has_decimals(wrapped: Column) -> Column:
+    """Whether a text of the message may have been a decimal number, which the parser writes its own way."""
+    msg = message_of(wrapped)
+    in_vids = F.exists(
+        msg["captureFaces"], lambda f: F.coalesce(F.exists(f["vids"], _is_rendered_decimal), F.lit(False))
+    )
+    fields = _is_rendered_decimal(msg["cameraId"]) | _is_rendered_decimal(msg["captureTime"]) | _is_rendered_decimal(msg["orgIds"])
+    return fields | F.coalesce(in_vids, F.lit(False))
+
+
+def has_repeated_faces(text: Column, wrapped: Column) -> Column:
+    """Whether a rejected payload names ``captureFaces`` twice; an earlier value may be what was rejected."""
+    return wrapped["_corrupt"].isNotNull() & text.rlike("(?s)captureFaces.*captureFaces")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def with_source_digits(text: Column, wrapped: Column) -> Column:
+    """Parse again with all numbers as strings, so that ``1.50`` keeps its digits; arrays and objects stay as parsed."""
+    first = message_of(wrapped)
+
+    def merged(again: Column) -> Column:
+        message = message_of(again)
+        fields = [F.when(_looks_nested(first[f]), first[f]).otherwise(message[f]).alias(f) for f in ("cameraId", "captureTime", "orgIds")]
+        message = F.struct(*fields, message["captureFaces"].alias("captureFaces"))
+        return F.struct(F.array(message).alias("m"), wrapped["_end"].alias("_end"), wrapped["_corrupt"].alias("_corrupt"))
+
+    quoted = F.regexp_replace(text, F.lit(_NUMBERS), F.lit('$1"$2"'))
+    return _with(F.from_json(_wrap(quoted), _WRAPPED_SCHEMA, JSON_OPTIONS), merged)
+
+
+def with_last_values(text: Column) -> Column:
+    """Parse again with only the last value of each repeated top-level field."""
+
+    def one_each(members: Column) -> Column:
+        entries = F.map_entries(F.when(F.size(members["m"]) == 1, F.get(members["m"], F.lit(0))))
+
+        def last(name: str) -> Column:
+            found = F.get(F.reverse(F.filter(entries, lambda e: e["key"] == name)), F.lit(0))["value"]
+            return F.concat(F.lit(f'"{name}":'), F.coalesce(F.to_json(found), F.lit("null")))
+
+        fields = [last(name) for name in ("cameraId", "captureTime", "orgIds", "captureFaces")]
+        return F.when(entries.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}")))
+
+    members = F.from_json(_wrap(text), _MEMBERS_SCHEMA, JSON_OPTIONS)
+    return F.from_json(_wrap(_with(members, one_each)), _WRAPPED_SCHEMA, JSON_OPTIONS)
+
+
+def settled(text: Column, wrapped: Column) -> Column:
+    """The first parse, or an exact second one for the rare payloads that the first cannot settle."""
+    return (
+        F.when(has_repeated_faces(text, wrapped), with_last_values(text))
+        .when(has_decimals(wrapped), with_source_digits(text, wrapped))
+        .otherwise(wrapped)
+    )
+
+
 def parse_shapes(text: Column, utf8_ok: Column) -> Column:
     """Parse the payload with the four capture fields kept as VARIANT."""
     return F.from_json(F.when(utf8_ok, _wrap(text)), _SHAPE_SCHEMA, JSON_OPTIONS)
@@ -116,25 +196,30 @@ def _is_container(v: Column) -> Column:
     return F.substring(F.to_json(v), 1, 1).isin("[", "{")
 
 
-def _nested_vids(text: Column) -> Column:
-    """True when some face's vids holds an array or object (second, exact parse)."""
-    kinds = F.from_json(_wrap(text), _FACES_KINDS_SCHEMA, JSON_OPTIONS)
-    return F.exists(
-        kinds["m"]["captureFaces"],
-        lambda f: F.coalesce(F.exists(f["vids"], _is_container), F.lit(False)),
+def _nested_vids(text: Column, faces: Column) -> Column:
+    """True when some face's vids holds an array or object (second, exact parse).
+
+    Vids that only the second parse cannot read hold an object with a repeated name.
+    """
+    kinds = message_of(F.from_json(_wrap(text), _FACES_KINDS_SCHEMA, JSON_OPTIONS))["captureFaces"]
+    nested = F.zip_with(
+        faces, kinds,
+        lambda f, k: f["vids"].isNotNull() & (k["vids"].isNull() | F.coalesce(F.exists(k["vids"], _is_container), F.lit(False))),
     )
+    return F.exists(nested, lambda n: n)
 
 
 def payload_status(text: Column, utf8_ok: Column, wrapped: Column) -> Column:
     """One of empty, malformed, no_faces, ok (see the module docstring)."""
-    faces = wrapped["m"]["captureFaces"]
+    message = message_of(wrapped)
+    faces = message["captureFaces"]
     # Cheap screen on the parsed text; only the rare payloads whose vids text
     # starts with a bracket are parsed again to tell strings from containers.
     suspicious = F.exists(
         faces, lambda f: F.coalesce(F.exists(f["vids"], _looks_nested), F.lit(False))
     )
     # If that second parse fails, a container inside vids is itself malformed.
-    bad_vids = F.when(suspicious, F.coalesce(_nested_vids(text), F.lit(True))).otherwise(F.lit(False))
+    bad_vids = F.when(suspicious, F.coalesce(_nested_vids(text, faces), F.lit(True))).otherwise(F.lit(False))
     return (
         F.when(is_empty_text(text), F.lit(EMPTY))
         .when(~utf8_ok, F.lit(MALFORMED))
@@ -142,7 +227,7 @@ def payload_status(text: Column, utf8_ok: Column, wrapped: Column) -> Column:
             wrapped.isNull()
             | wrapped["_corrupt"].isNotNull()
             | wrapped["_end"].isNull()
-            | wrapped["m"].isNull(),
+            | message.isNull(),
             F.lit(MALFORMED),
         )
         .when(F.coalesce(bad_vids, F.lit(False)), F.lit(MALFORMED))

@@ -25,16 +25,18 @@ ENVELOPE = ["topic", "partition", "offset", "timestamp"]
 
 def _classify(df: DataFrame, text: Column, utf8_ok: Column, keep: Sequence[str]) -> DataFrame:
     staged = df.select(*keep, text.alias("_text"), utf8_ok.alias("_utf8"))
-    # explode(array(x)) is a generator: Catalyst keeps later filters above it,
+    # explode() of an array is a generator: Catalyst keeps later filters above it,
     # so the JSON parse stays a single expression in the plan.
     parsed = staged.select(
         *keep, "_text", "_utf8",
-        F.explode(F.array(P.parse_wrapped(F.col("_text"), F.col("_utf8")))).alias("_w"),
+        F.explode(F.transform(
+            F.array(P.parse_wrapped(F.col("_text"), F.col("_utf8"))), lambda w: P.settled(F.col("_text"), w)
+        )).alias("_w"),
     )
     return parsed.select(
         *keep,
         P.payload_status(F.col("_text"), F.col("_utf8"), F.col("_w")).alias("status"),
-        F.col("_w")["m"].alias("msg"),
+        P.message_of(F.col("_w")).alias("msg"),
     )
 
 

@@ -51,10 +51,7 @@ class Reader:
         m = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?").match(self.s, self.i)
         if m and m.end() > self.i:
             self.i = m.end()
-            t = m.group(0)
-            if m.group(2) or m.group(3):
-                return ("number", float(t))
-            return ("number", int(t))
+            return ("number", m.group(0))
         raise Bad(f"unexpected {c!r} at {self.i}")
 
     def string(self):
@@ -167,6 +164,8 @@ def plain(v):
         return {k: plain(y) for k, y in x.items()}
     if kind == "array":
         return [plain(y) for y in x]
+    if kind == "number":
+        return float(x) if set(x) & set(".eE") else int(x)
     return x
 
 
@@ -178,7 +177,7 @@ def render(v) -> str:
     if kind == "bool":
         return "true" if x else "false"
     if kind == "number":
-        return str(x) if isinstance(x, int) else repr(x)
+        return x
     return json.dumps(plain(v), separators=(",", ":"), ensure_ascii=False)
 
 

@@ -23,8 +23,12 @@ def read_schemas(df) -> list[str]:
 )
 def test_count_plans_parse_once_in_the_jvm(spark, job):
     plan = executed(job(spark, data_dir("sf0.001")))
-    # The wrapped payload parse (the one with the _end marker) appears once.
-    assert plan.count("StructField(_end") == 1
+    # The wrapped payload parse (the one with the _end marker) appears once; exact parses only in the
+    # branches that follow it, for payloads that it cannot settle.
+    parses = [line for line in plan.splitlines() if "StructField(_end" in line]
+    assert len(parses) == 1
+    always, branches = parses[0].split("lambdafunction(CASE WHEN", 1)
+    assert always.count("StructField(_end") == 1 and " THEN " in branches.split("StructField(_end")[0]
     assert "Python" not in plan and "MapInPandas" not in plan
     # One exchange to drop landed copies, one for the count.
     assert plan.count("Exchange hashpartitioning") == 2
