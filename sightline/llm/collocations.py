@@ -1,18 +1,17 @@
 """Phrases whose words occur together more often than their parts suggest.
 
-Frequent phrases are counted by *dynamic itemset counting*. The corpus is written into
-shards, which are scanned in a cycle. Single words count from the first scan on. A longer phrase
-starts to count as soon as both phrases that it has without its last and without its first
+Frequent phrases are found by *dynamic itemset counting*. The corpus is written into
+shards of word hashes, which are scanned in a cycle. Single words count from the first scan on. A longer
+phrase starts to count as soon as both phrases that it has without its last and without its first
 word have reached the threshold, in the middle of a cycle if need be, and it is
 complete after one full cycle of its own. Phrases of different lengths are therefore counted in the
 same scan, and scans end when nothing has reached the threshold for a whole cycle.
 
 Tasks know which phrases have reached the threshold, and in which scan, from a table
-of fixed size that is addressed by hash. Two phrases that share a place there can only
-make a task count a phrase too early. That is harmless: a phrase is counted in full
-in every shard that counts it at all, the counts of a shard are taken once, and a
-phrase as frequent as the threshold is never left out. Results are exact, and what a task
-holds in memory does not grow with the corpus.
+of fixed size that is addressed by hash. Phrases that share a place there can only
+make a task count too much. A last scan over the texts therefore counts all phrases that the table
+names once more, by their words, so results are exact. What a task holds in memory does
+not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -31,11 +30,12 @@ from sightline import workspace
 from sightline.llm import words
 
 LONGEST = 4
-SHARDS = 3
+SHARDS = 2
 SLOT_BITS = 23
+STORED_BYTES = 256 << 10
 CHUNK_BYTES = 4 << 20
+SCAN_WORDS = 1 << 20
 BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
-COUNTS_SCHEMA = "lang string, length int, phrase string, hash long, count long"
 _U = np.uint64
 
 
@@ -43,8 +43,13 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> _U(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Pieces of text between breaks, gathered by language up to CHUNK_BYTES."""
+def _longer(hashes: np.ndarray, single: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the phrases of ``length`` words, from those with one word less."""
+    return words.mix(hashes[:-1] * _U(0x9E3779B97F4A7C15) + single[length - 1 :])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, list[bytes]]]:
+    """Pieces of text between breaks, gathered by language up to ``size`` bytes."""
     held: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
     for batch in batches:
@@ -52,63 +57,82 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
             for piece in BREAKS.split(text.as_buffer().to_pybytes().lower()):
                 held.setdefault(lang, []).append(piece)
                 sizes[lang] = sizes.get(lang, 0) + len(piece)
-                if sizes[lang] >= CHUNK_BYTES:
+                if sizes[lang] >= size:
                     yield lang, held.pop(lang)
                     sizes[lang] = 0
-            if sum(sizes.values()) >= 2 * CHUNK_BYTES:
+            if sum(sizes.values()) >= 4 * size:
                 yield from held.items()
                 held, sizes = {}, {}
     yield from held.items()
 
 
-def _count_chunk(lang: str, pieces: list[bytes], reached: np.ndarray, scan: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that are due in this scan."""
-    split = [piece.split() for piece in pieces]
-    tokens = list(chain.from_iterable(split))
-    if not tokens:
-        return
-    lengths = np.fromiter(map(len, split), np.int64, len(split))
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(tokens))  # words up to the end of the piece
-    single = words.mix(words.hashes(tokens) ^ words.hashes([lang.encode()])[0])
+def _word_hashes(lang: str, pieces: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """All words, with an empty one after each piece, and their hashes in this language; 0 for an empty one."""
+    tokens = list(chain.from_iterable([*piece.split(), b""] for piece in pieces))
+    hashes = words.mix(words.hashes(tokens) ^ words.hashes([lang.encode()])[0]) | _U(1)
+    hashes[np.fromiter(map(len, tokens), np.int64, len(tokens)) == 0] = 0
+    return tokens, hashes
+
+
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, pieces in _chunks(batches, STORED_BYTES):
+        yield pa.record_batch({"hashes": pa.array([_word_hashes(lang, pieces)[1].tobytes()], pa.binary())})
+
+
+def _count_due(single: np.ndarray, starts: int, reached: np.ndarray, scan: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that are due in this scan and begin at one of the first ``starts`` places.
+
+    The last two bits of a key are the length of the phrase less one.
+    """
     earlier = np.uint32((1 << scan) - 1)
     within_cycle = np.uint32(earlier & ~np.uint32((1 << max(0, scan - shards)) - 1))
-    hashes, due = single, np.full(len(tokens), scan < shards)
+    hashes, whole = single, single != 0
+    due = whole if scan < shards else np.zeros(len(single), bool)
     for length in range(1, LONGEST + 1):
         if length > 1:
             # Phrases start at each place; the one without its first word starts one place later.
-            first, second = reached[_slots(hashes[:-1])], reached[_slots(hashes[1:])]
-            due = ((first & within_cycle) != 0) & ((second & earlier) != 0)
-            due |= ((second & within_cycle) != 0) & ((first & earlier) != 0)
-            due &= left[: len(due)] >= length
-            hashes = words.mix(hashes[:-1] * _U(0x9E3779B97F4A7C15) + single[length - 1 :])
-        places = np.flatnonzero(due)
-        if len(places):
-            found, at, count = np.unique(hashes[places], return_index=True, return_counts=True)
-            phrases = [b" ".join(tokens[i : i + length]) for i in places[at].tolist()]
-            yield pa.record_batch({
-                "lang": pa.array([lang] * len(found), pa.string()),
-                "length": pa.array(np.full(len(found), length, np.int32)),
-                "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                "hash": pa.array(found.view(np.int64)),
-                "count": pa.array(count.astype(np.int64)),
-            })
-        if len(hashes) < 2:
+            seen = np.where(whole, reached[_slots(hashes)], np.uint32(0))
+            recent, known = (seen & within_cycle) != 0, (seen & earlier) != 0
+            due = (recent[:-1] & known[1:]) | (known[:-1] & recent[1:])
+            hashes, whole = _longer(hashes, single, length), known[:-1] & known[1:]
+        found = hashes[:starts][due[:starts]]
+        if len(found):
+            keys, count = np.unique((found & ~_U(3)) | _U(length - 1), return_counts=True)
+            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "count": pa.array(count.astype(np.int64))})
+        if len(hashes) < 2 or not whole.any():
             return
 
 
-def _newly_reached(seen: DataFrame, earlier: list[DataFrame], threshold: int, path: str) -> DataFrame:
-    """Phrases that reach the threshold with the counts ``seen`` and have not done so in an earlier scan."""
-    frequent = seen.groupBy("lang", "length", "phrase", "hash").agg(F.sum("count").alias("count")).where(
-        F.col("count") >= threshold
-    ).select("hash", "length")
-    if earlier:
-        frequent = frequent.join(reduce(DataFrame.union, earlier), ["hash", "length"], "left_anti")
-    return workspace.materialize(frequent, path)
+def _count_reached(lang: str, pieces: list[bytes], reached: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of all phrases that the table names, and the number of words as a phrase of length 0."""
+    tokens, single = _word_hashes(lang, pieces)
+    hashes, named = single, single != 0
+
+    def rows(length: int, phrases: list[bytes], count: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({
+            "lang": pa.array([lang] * len(phrases), pa.string()),
+            "length": pa.array(np.full(len(phrases), length, np.int32)),
+            "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+            "count": pa.array(count.astype(np.int64)),
+        })
+
+    yield rows(0, [b""], np.array([named.sum()]))
+    for length in range(1, LONGEST + 1):
+        if length > 1:
+            if len(hashes) < 2:
+                return
+            hashes, named = _longer(hashes, single, length), named[:-1] & named[1:]
+        named = named & (reached[_slots(hashes)] != 0)
+        places = np.flatnonzero(named)
+        if not len(places):
+            return
+        _, at, count = np.unique(hashes[places], return_index=True, return_counts=True)
+        yield rows(length, [b" ".join(tokens[i : i + length]) for i in places[at].tolist()], count)
 
 
 def _mark(reached: np.ndarray, new: DataFrame, scan: int) -> None:
     """Set the bit of this scan at the place of every new phrase, from one bitmap of SLOT_BITS bits."""
-    slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS) + 1
+    slot = F.shiftrightunsigned("key", 64 - SLOT_BITS) + 1
     bitmaps = new.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
@@ -118,60 +142,67 @@ def _mark(reached: np.ndarray, new: DataFrame, scan: int) -> None:
         reached[start : start + len(bits)] |= bits.astype(np.uint32) << np.uint32(scan)
 
 
-def frequent_phrases(
-    docs: DataFrame, threshold: int = 30, shards: int = SHARDS, text_col: str = "text", lang_col: str = "lang",
-) -> tuple[DataFrame, DataFrame]:
-    """Phrases of 1 to LONGEST words with at least ``threshold`` occurrences, and the word total per language.
-
-    Returns ``(lang, length, phrase, count)`` and ``(lang, n)``. A to Z are lower-cased. Phrases do not
-    cross ``. , ; : ! ?`` or line ends. Every occurrence counts, overlaps
-    included. A null language is ``und``; null and empty texts have no words. Repeated rows
-    count each time. An empty table gives two empty tables.
-    """
-    spark = docs.sparkSession
-    run = workspace.new_run_dir(spark, "collocations")
-    rows = docs.select(
-        F.coalesce(lang_col, F.lit("und")).alias("lang"),
-        F.coalesce(text_col, F.lit("")).alias("text"),
-    ).where(F.col("text") != "")
-    shard = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(shards)).cast("int")
-    rows.withColumn("shard", shard).write.mode("errorifexists").partitionBy("shard").parquet(f"{run}/shards")
-    corpus = spark.read.schema("lang string, text string, shard int").parquet(f"{run}/shards")
-
+def _find_reached(corpus: DataFrame, threshold: int, shards: int, run: str) -> np.ndarray:
+    """Scan the shards in a cycle until no phrase is incomplete; returns the table of phrases that reached the threshold."""
+    context = corpus.sparkSession.sparkContext
     reached = np.zeros(1 << SLOT_BITS, np.uint32)
     counts: list[DataFrame] = []
     new: list[DataFrame] = []
     scan, last_reached = 0, 0
     # A phrase that reached the threshold in scan s can start longer ones, which count until scan s + shards.
     while scan < shards or scan <= last_reached + shards:
-        known = spark.sparkContext.broadcast(reached)
+        known = context.broadcast(reached)
 
         def count(batches: Iterator[pa.RecordBatch], scan: int = scan, known=known) -> Iterator[pa.RecordBatch]:
-            for lang, pieces in _chunks(batches):
-                yield from _count_chunk(lang, pieces, known.value, scan, shards)
-
-        found = corpus.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, COUNTS_SCHEMA)
-        found = found.groupBy("lang", "length", "phrase", "hash").agg(F.sum("count").alias("count"))
-        counts.append(workspace.materialize(found, f"{run}/counts-{scan}"))
+            for batch in batches:
+                single = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), _U)
+                for start in range(0, len(single), SCAN_WORDS):
+                    part = single[start : start + SCAN_WORDS + LONGEST - 1]
+                    yield from _count_due(part, SCAN_WORDS, known.value, scan, shards)
+
+        found = corpus.where(F.col("shard") == scan % shards).select("hashes").mapInArrow(count, "key long, count long")
+        counts.append(workspace.materialize(found.groupBy("key").agg(F.sum("count").alias("count")), f"{run}/counts-{scan}"))
         known.destroy()
         cycle = reduce(DataFrame.union, counts[-shards:])
-        new.append(_newly_reached(cycle, new[:], threshold, f"{run}/reached-{scan}"))
-        if not new[-1].where(F.col("length") < LONGEST).isEmpty():
+        frequent = cycle.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= threshold).select("key")
+        if new:
+            frequent = frequent.join(reduce(DataFrame.union, new), "key", "left_anti")
+        new.append(workspace.materialize(frequent, f"{run}/reached-{scan}"))
+        if not new[-1].where(F.col("key").bitwiseAND(F.lit(3)) < LONGEST - 1).isEmpty():
             last_reached = scan
         _mark(reached, new[-1], scan)
         scan += 1
+    return reached
 
-    by_shard = reduce(DataFrame.union, [c.withColumn("shard", F.lit(s % shards)) for s, c in enumerate(counts)])
-    totals = by_shard.groupBy("lang", "length", "phrase").agg(
-        *[F.max(F.when(F.col("shard") == s, F.col("count"))).alias(f"in_{s}") for s in range(shards)]
-    )
-    total = reduce(lambda a, b: a + b, [F.coalesce(f"in_{s}", F.lit(0)) for s in range(shards)])
-    frequent = totals.select("lang", "length", "phrase", total.alias("count")).where(F.col("count") >= threshold)
-    all_words = reduce(DataFrame.union, counts[:shards]).where(F.col("length") == 1)
-    return (
-        workspace.materialize(frequent, f"{run}/frequent"),
-        workspace.materialize(all_words.groupBy("lang").agg(F.sum("count").alias("n")), f"{run}/words"),
-    )
+
+def frequent_phrases(
+    docs: DataFrame, threshold: int = 30, shards: int = SHARDS, text_col: str = "text", lang_col: str = "lang",
+) -> tuple[DataFrame, DataFrame]:
+    """Phrases of 1 to LONGEST words with at least ``threshold`` occurrences, and the word total per language.
+
+    Returns ``(lang, length, phrase, count)`` and ``(lang, n)``. A to Z are lower-cased. Phrases do not
+    cross ``. , ; : ! ?`` or line ends. Every occurrence counts, overlaps
+    included. A null language is ``und``; null and empty texts have no words. Repeated rows
+    count each time. An empty table gives two empty tables. ``shards`` may be up to 8.
+    """
+    run = workspace.new_run_dir(docs.sparkSession, "collocations")
+    rows = docs.select(
+        F.coalesce(lang_col, F.lit("und")).alias("lang"),
+        F.coalesce(text_col, F.lit("")).alias("text"),
+    ).where(F.col("text") != "")
+    shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
+    corpus = workspace.materialize(rows.mapInArrow(_stored, "hashes binary").withColumn("shard", shard), f"{run}/shards")
+    known = docs.sparkSession.sparkContext.broadcast(_find_reached(corpus, threshold, shards, run))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, pieces in _chunks(batches, CHUNK_BYTES):
+            yield from _count_reached(lang, pieces, known.value)
+
+    counted = rows.mapInArrow(count, "lang string, length int, phrase string, count long")
+    counted = counted.groupBy("lang", "length", "phrase").agg(F.sum("count").alias("count"))
+    counted = workspace.materialize(counted.where((F.col("length") == 0) | (F.col("count") >= threshold)), f"{run}/frequent")
+    totals = counted.where((F.col("length") == 0) & (F.col("count") > 0))
+    return counted.where(F.col("length") > 0), totals.select("lang", F.col("count").alias("n"))
 
 
 def _part(first: int | str, length: str) -> str:

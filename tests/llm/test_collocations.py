@@ -57,10 +57,13 @@ def test_phrases_equal_a_plain_count(spark, shards):
 
 
 def test_long_text_is_counted_in_chunks(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "CHUNK_BYTES", 100)
     pieces = ["good morning sir", "good night", "good morning"] * 200
-    assert list(map(len, (c for _, c in collocations._chunks(iter(table_of(pieces))))))[0] < 20
-    assert sum(len(c) for _, c in collocations._chunks(iter(table_of(pieces)))) == len(pieces)
+    chunks = [c for _, c in collocations._chunks(iter(table_of(pieces)), 100)]
+    assert max(map(len, chunks)) < 20 and sum(map(len, chunks)) == len(pieces)
+    # Phrases that lie across the end of a part of a scan count too.
+    monkeypatch.setattr(collocations, "SCAN_WORDS", 7)
+    docs = [("en", ".".join(pieces)), ("en", "one two three four five " * 50)]
+    assert mined(spark, docs, 40, 50) == plain_phrases(docs, 40, 50)
 
 
 def table_of(pieces):
