@@ -32,9 +32,10 @@ from sightline.llm import words
 LONGEST = 4
 SHARDS = 2
 SLOT_BITS = 23
-STORED_BYTES = 256 << 10
-CHUNK_BYTES = 4 << 20
-SCAN_WORDS = 1 << 20
+STORED_BYTES = 64 << 10
+ROW_GROUP_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
+SCAN_WORDS = 1 << 19
 BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _U = np.uint64
 
@@ -79,6 +80,20 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hashes": pa.array([_word_hashes(lang, pieces)[1].tobytes()], pa.binary())})
 
 
+def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Stored rows put together up to SCAN_WORDS words; each ends with a break, so no phrase lies across two."""
+    held, size = [], 0
+    for batch in batches:
+        for row in batch.column("hashes"):
+            if size and size + len(row.as_buffer()) // 8 > SCAN_WORDS:
+                yield np.concatenate(held)
+                held, size = [], 0
+            held.append(np.frombuffer(row.as_buffer(), _U))
+            size += len(held[-1])
+    if held:
+        yield np.concatenate(held)
+
+
 def _count_due(single: np.ndarray, starts: int, reached: np.ndarray, scan: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that are due in this scan and begin at one of the first ``starts`` places.
 
@@ -154,8 +169,7 @@ def _find_reached(corpus: DataFrame, threshold: int, shards: int, run: str) -> n
         known = context.broadcast(reached)
 
         def count(batches: Iterator[pa.RecordBatch], scan: int = scan, known=known) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                single = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), _U)
+            for single in _scanned(batches):
                 for start in range(0, len(single), SCAN_WORDS):
                     part = single[start : start + SCAN_WORDS + LONGEST - 1]
                     yield from _count_due(part, SCAN_WORDS, known.value, scan, shards)
@@ -191,7 +205,10 @@ def frequent_phrases(
         F.coalesce(text_col, F.lit("")).alias("text"),
     ).where(F.col("text") != "")
     shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
-    corpus = workspace.materialize(rows.mapInArrow(_stored, "hashes binary").withColumn("shard", shard), f"{run}/shards")
+    # Row groups are read whole, so small ones keep the memory of a task small.
+    stored = rows.mapInArrow(_stored, "hashes binary").withColumn("shard", shard)
+    stored.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{run}/shards")
+    corpus = docs.sparkSession.read.schema("hashes binary, shard int").parquet(f"{run}/shards")
     known = docs.sparkSession.sparkContext.broadcast(_find_reached(corpus, threshold, shards, run))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
