@@ -22,6 +22,7 @@ from sightline import workspace
 from sightline.llm.language import held_out
 
 FEATURE_BITS = 16
+HASHED = 1 << FEATURE_BITS
 # The scorer is fitted on this many documents; votes are counted over all.
 TRAINING_ROWS = 20_000
 EPOCHS = 8
@@ -34,6 +35,8 @@ INSULTS = (
     b"worthless pathetic useless loser trash garbage scum filth vermin clown".split(),
     b"disgusting revolting scum trash pathetic disgrace stupid idiot moron".split(),
 )
+# Measures are in tenths, 0 to 10; each of them and each list of insults has a range of its own.
+LEVELS = 11
 _LISTS = tuple(frozenset(words) for words in INSULTS)
 _EDGES = b".,;:!?\"'()[]"
 
@@ -81,13 +84,19 @@ def votes_on(text: bytes) -> tuple[list[int], list[int]]:
 
 
 def features_of(text: bytes) -> np.ndarray:
-    """Hashed words, word beginnings and measures that occur in a text."""
+    """Hashed words and word beginnings that occur in a text, then one feature for each measure and insult list."""
     vocabulary = {w.strip(_EDGES) for w in text.lower().split()}
-    starts = {b"\0" + w[:n] for w in vocabulary for n in (5, 7) if len(w) > n}
-    shares = measures(text, text.split())
-    tokens = [*vocabulary, *starts, *(f"\0\0{k} {int(v * 10)}".encode() for k, v in shares.items())]
+    tokens = [*vocabulary, *{b"\0" + w[:n] for w in vocabulary for n in (5, 7) if len(w) > n}]
     buckets = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens)) >> np.uint64(64 - FEATURE_BITS)
-    return np.unique(buckets).astype(np.int32)
+    levels = [int(v * 10) for v in measures(text, text.split()).values()] + insult_votes(text)
+    marks = [HASHED + LEVELS * i + level for i, level in enumerate(levels)]
+    return np.append(np.unique(buckets), np.array(marks, np.uint64)).astype(np.int32)
+
+
+def feature_values(rows: np.ndarray) -> np.ndarray:
+    """Words weigh less the more there are, so that a long text does not drown its marks."""
+    hashed = rows < HASHED
+    return np.where(hashed, 1 / np.sqrt(max(hashed.sum(), 1)), 1.0)
 
 
 def _vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +114,11 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int32()))], names=["id", "features"])
 
 
-def _score_batches(quality: np.ndarray, toxicity: np.ndarray, insulting: dict[tuple, float]) -> Callable:
-    """Score texts; ``insulting`` has the probability that a pattern of insult votes is of a toxic document."""
+def _bad(weights: np.ndarray, rows: np.ndarray, values: np.ndarray) -> float:
+    return float(1 / (1 + np.exp(-np.clip(weights[rows] @ values + weights[-1], -50, 50))))
+
 
-    def bad(weights: np.ndarray, rows: np.ndarray) -> float:
-        return float(1 / (1 + np.exp(-np.clip(weights[rows].sum() + weights[-1], -50, 50))))
+def _score_batches(quality: np.ndarray, toxicity: np.ndarray) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,8 +126,9 @@ def _score_batches(quality: np.ndarray, toxicity: np.ndarray, insulting: dict[tu
             for text in batch.column("text"):
                 text = text.as_py() or b""
                 rows = features_of(text)
-                good.append(1 - bad(quality, rows) if text.split() else 0.0)
-                toxic.append(max(bad(toxicity, rows), insulting.get(tuple(insult_votes(text)), 0.0)) if text.split() else 0.0)
+                values = feature_values(rows)
+                good.append(1 - _bad(quality, rows, values) if text.split() else 0.0)
+                toxic.append(_bad(toxicity, rows, values) if text.split() else 0.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(good, pa.float64()), pa.array(toxic, pa.float64())], names=["id", "quality", "toxicity"]
             )
@@ -150,16 +160,22 @@ def bad_probability(votes: np.ndarray, counts: np.ndarray, steps: int = 200) ->
     return bad
 
 
-def fit_scorer(features: list[np.ndarray], target: np.ndarray, seed: int = 1) -> np.ndarray:
-    """Weights of a logistic scorer; the last one is the constant."""
-    weights, squares = np.zeros((1 << FEATURE_BITS) + 1), np.full((1 << FEATURE_BITS) + 1, 1e-3)
+def fit_scorer(features: np.ndarray, ends: np.ndarray, target: np.ndarray, seed: int = 1) -> np.ndarray:
+    """Weights of a logistic scorer; the last one is the constant.
+
+    ``features`` has those of all examples in one array, and those of example i end before ``ends[i + 1]``.
+    """
+    size = HASHED + LEVELS * (len(QUALITY_RULES) + len(INSULTS)) + 1
+    weights, squares = np.zeros(size), np.full(size, 1e-3)
     rng = np.random.default_rng(seed)
     for _ in range(EPOCHS):
-        for i in rng.permutation(len(features)):
-            rows = np.append(features[i], 1 << FEATURE_BITS)
-            gradient = 1 / (1 + np.exp(-np.clip(weights[rows].sum(), -50, 50))) - target[i]
-            squares[rows] += gradient * gradient
-            weights[rows] -= RATE * gradient / np.sqrt(squares[rows])
+        for i in rng.permutation(len(target)):
+            rows = features[ends[i] : ends[i + 1]]
+            values = feature_values(rows)
+            gap = _bad(weights, rows, values) - target[i]
+            for at, gradient in ((rows, gap * values), (-1, gap)):
+                squares[at] += gradient * gradient
+                weights[at] -= RATE * gradient / np.sqrt(squares[at])
     return weights
 
 
@@ -167,7 +183,7 @@ def score_quality(docs: DataFrame, annotated: DataFrame, work_dir: str, id_col:
     """``id, quality, toxicity, keep`` for every row of ``docs``.
 
     ``annotated(id, quality, toxic)`` has earlier judgements, 1 or 0 or null, of some documents;
-    it may be empty. Toxicity is the higher of the scorer's and the votes' probability. Both scores lie between 0 and 1; a document is kept if its quality is at least
+    it may be empty. Both scores lie between 0 and 1; a document is kept if its quality is at least
     0.5 and its toxicity below. Null texts and texts without words have quality and toxicity 0.
     Repeated rows are judged alike. An empty table gives an empty result. Other columns are ignored.
 
@@ -196,16 +212,17 @@ def score_quality(docs: DataFrame, annotated: DataFrame, work_dir: str, id_col:
     chosen = workspace.materialize(sample, f"{work_dir}/sample")
     # At most TRAINING_ROWS ids.
     found = texts.join(F.broadcast(chosen), "id").select("id", "text").mapInArrow(_feature_batches, f"id {kind}, features array<int>")
-    examples = chosen.join(found, "id").orderBy(F.xxhash64("id"), "id").toPandas()
+    # As Arrow, whose flat arrays take a tenth of the memory of Python's numbers.
+    examples = chosen.join(found, "id").orderBy(F.xxhash64("id"), "id").toArrow().combine_chunks()
+    lists = pa.concat_arrays(examples["features"].chunks or [pa.array([], pa.list_(pa.int32()))])
+    features, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
     weights = {}
     for name in ("quality", "toxicity"):
-        patterns = votes.groupBy(name).count().toPandas()
-        rows = {tuple(v): i for i, v in enumerate(patterns[name])}
-        bad = bad_probability(np.array([list(v) for v in rows], int), patterns["count"].to_numpy(float)) if rows else np.zeros(0)
-        weights[name] = fit_scorer(examples["features"].to_list(), np.array([bad[rows[tuple(v)]] for v in examples[name]]))
-    # A few insults hardly move the scorer in a long text, so what the votes alone say counts too.
-    insulting = {tuple(v[:-1]): float(bad[i]) for v, i in rows.items() if v[-1] == ABSTAIN}
-    scored = texts.mapInArrow(_score_batches(weights["quality"], weights["toxicity"], insulting), f"id {kind}, quality double, toxicity double")
+        patterns = {tuple(votes_cast): count for votes_cast, count in votes.groupBy(name).count().collect()}
+        bad = bad_probability(np.array(list(patterns), int), np.array(list(patterns.values()), float)) if patterns else []
+        chance = dict(zip(patterns, bad))
+        weights[name] = fit_scorer(features, ends, np.array([chance[tuple(v)] for v in examples[name].to_pylist()]))
+    scored = texts.mapInArrow(_score_batches(weights["quality"], weights["toxicity"]), f"id {kind}, quality double, toxicity double")
     return scored.withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
 
 
