@@ -70,8 +70,11 @@ QUALITY_RULES = {
 }
 
 
-def insult_votes(text: bytes) -> list[int]:
-    vocabulary = {w.strip(_EDGES) for w in text.lower().split()}
+def vocabulary_of(text: bytes) -> set[bytes]:
+    return {w.strip(_EDGES) for w in set(text.lower().split())}
+
+
+def insult_votes(vocabulary: set[bytes]) -> list[int]:
     return [BAD if vocabulary & words else GOOD for words in _LISTS]
 
 
@@ -80,15 +83,15 @@ def votes_on(text: bytes) -> tuple[list[int], list[int]]:
     own = text.split()
     shares = measures(text, own)
     quality = [BAD if shares[k] >= high else GOOD if shares[k] <= low else ABSTAIN for k, (low, high) in QUALITY_RULES.items()]
-    return quality if own else [BAD] * len(quality), insult_votes(text)
+    return quality if own else [BAD] * len(quality), insult_votes(vocabulary_of(text))
 
 
 def features_of(text: bytes) -> np.ndarray:
     """Hashed words and word beginnings that occur in a text, then one feature for each measure and insult list."""
-    vocabulary = {w.strip(_EDGES) for w in text.lower().split()}
+    vocabulary = vocabulary_of(text)
     tokens = [*vocabulary, *{b"\0" + w[:n] for w in vocabulary for n in (5, 7) if len(w) > n}]
     buckets = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens)) >> np.uint64(64 - FEATURE_BITS)
-    levels = [int(v * 10) for v in measures(text, text.split()).values()] + insult_votes(text)
+    levels = [int(v * 10) for v in measures(text, text.split()).values()] + insult_votes(vocabulary)
     marks = [HASHED + LEVELS * i + level for i, level in enumerate(levels)]
     return np.append(np.unique(buckets), np.array(marks, np.uint64)).astype(np.int32)
 
@@ -168,10 +171,10 @@ def fit_scorer(features: np.ndarray, ends: np.ndarray, target: np.ndarray, seed:
     size = HASHED + LEVELS * (len(QUALITY_RULES) + len(INSULTS)) + 1
     weights, squares = np.zeros(size), np.full(size, 1e-3)
     rng = np.random.default_rng(seed)
+    weight = np.concatenate([feature_values(features[a:b]) for a, b in zip(ends, ends[1:])] or [np.zeros(0)]).astype(np.float32)
     for _ in range(EPOCHS):
         for i in rng.permutation(len(target)):
-            rows = features[ends[i] : ends[i + 1]]
-            values = feature_values(rows)
+            rows, values = features[ends[i] : ends[i + 1]], weight[ends[i] : ends[i + 1]]
             gap = _bad(weights, rows, values) - target[i]
             for at, gradient in ((rows, gap * values), (-1, gap)):
                 squares[at] += gradient * gradient
@@ -212,8 +215,9 @@ def score_quality(docs: DataFrame, annotated: DataFrame, work_dir: str, id_col:
     chosen = workspace.materialize(sample, f"{work_dir}/sample")
     # At most TRAINING_ROWS ids.
     found = texts.join(F.broadcast(chosen), "id").select("id", "text").mapInArrow(_feature_batches, f"id {kind}, features array<int>")
-    # As Arrow, whose flat arrays take a tenth of the memory of Python's numbers.
-    examples = chosen.join(found, "id").orderBy(F.xxhash64("id"), "id").toArrow().combine_chunks()
+    # As Arrow, whose flat arrays take a tenth of the memory of Python's numbers. Sorted here, since a sort in Spark
+    # would read the texts twice.
+    examples = chosen.join(found, "id").toArrow().sort_by("id")
     lists = pa.concat_arrays(examples["features"].chunks or [pa.array([], pa.list_(pa.int32()))])
     features, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
     weights = {}
