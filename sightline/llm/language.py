@@ -129,25 +129,45 @@ def _infer_batches(names: list[str], table: np.ndarray) -> Callable:
     return run
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
-    """``keep`` columns of ``docs`` with ``lang_pred``, ``score`` and ``languages``.
-
-    ``labelled(text binary, lang)`` are the texts to learn from. ``languages`` lists the
-    languages found with their shares, largest first; ``lang_pred`` is the first and ``score``
-    its share. A null text, or one without any letter, is ``und`` with score 0, and so is
-    every text if there is nothing to learn from. Repeated rows are judged alike.
-    """
+def _with_languages(docs: DataFrame, labelled: DataFrame, keep: list[str], text_col: str) -> DataFrame:
+    """``_row`` with the ``keep`` columns, beside ``lang_pred``, ``score`` and ``languages``."""
     names, table = learn_languages(labelled)
     text = F.col(text_col)
     rows = docs.select(
         F.struct(*keep).alias("_row"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_letters"), text.cast("binary").alias("_text")
     )
     row_type = rows.schema["_row"].dataType.simpleString()
-    found = rows.mapInArrow(
+    return rows.mapInArrow(
         _infer_batches(names, table),
         f"_row {row_type}, lang_pred string, score double, languages array<struct<lang:string,share:double>>",
     )
-    return found.select("_row.*", "lang_pred", "score", "languages")
+
+
+def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
+    """``keep`` columns of ``docs`` with ``lang_pred``, ``score`` and ``languages``.
+
+    Columns of ``docs`` that have one of these three names are replaced. ``labelled(text binary, lang)`` are the texts to learn from. ``languages`` lists the
+    languages found with their shares, largest first; ``lang_pred`` is the first and ``score``
+    its share. A null text, or one without any letter, is ``und`` with score 0, and so is
+    every text if there is nothing to learn from. Repeated rows are judged alike.
+    """
+    found = _with_languages(docs, labelled, keep, text_col)
+    new = found.columns[1:]
+    return found.select(*[F.col(f"_row.`{c}`").alias(c) for c in keep if c not in new], *new)
+
+
+def keep_languages(
+    docs: DataFrame, labelled: DataFrame, wanted: list[str] | None = None, least_share: float = 0.5, text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` of which one of the ``wanted`` languages makes up ``least_share`` or more.
+
+    Without ``wanted``, any language of ``labelled`` will do, but a text that is a jumble of several, none with
+    that share, goes. So do null texts and those without a letter. The columns stay as they are, whatever
+    their names. An empty table gives an empty result.
+    """
+    found = _with_languages(docs, labelled, docs.columns, text_col)
+    good = F.exists("languages", lambda x: (x["share"] >= least_share) & (x["lang"].isin(wanted) if wanted is not None else F.lit(True)))
+    return found.where(good).select(*[F.col(f"_row.`{c}`").alias(c) for c in docs.columns])
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm import ordering
-from sightline.llm.words import WORD_PATTERN, word_count
+from sightline.llm.words import word_count
 
 WEIGHTS = (1.0, 2.0, 3.0)
 RAMPS = (-0.5, 0.0, 0.5)
@@ -75,24 +75,24 @@ def plan_mix(rows: DataFrame, size: Column, order_by: list[str], source_col: str
     """Add to each row what the mix does with it.
 
     ``size`` tokens in the row, ``source_size`` in its source, the source's ``target``;
-    ``passes`` times the whole row is taken, plus the first ``rest`` tokens once more,
-    ``taken`` in all; ``before`` tokens of its source come earlier; ``first_time`` is
+    ``passes`` times the row is taken, ``taken`` tokens in all; ``before`` tokens of its source come earlier; ``first_time`` is
     when training first needs it, null if never.
 
     A source whose target is q times its size is passed over ``floor(q)`` times in
-    full, then once more up to the target; the row that crosses the target is cut there.
+    full, then once more up to the target. The row that crosses the target is taken or left as a
+    whole, whichever comes nearer; on a tie it is taken.
     """
     rows = rows.withColumn("_source", _named(F.col(source_col))).withColumn("size", size)
     sizes = rows.groupBy(F.col(source_col).alias("source"), "_source").agg(F.sum("size").alias("source_size"))
     placed = ordering.with_running_total(
         rows, order_by, F.col("size"), "before", source_targets(sizes).withColumn("_source", _named(F.col("source"))).drop("source"), "_source"
     )
-    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
-    extra = F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long") - F.col("before")
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
+    left = F.col("target") - whole * F.col("source_size") - F.col("before")
+    once_more = (F.col("size") > 0) & (left * 2 >= F.col("size"))
     return (
-        placed.withColumn("passes", passes)
-        .withColumn("rest", F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), extra)))
-        .withColumn("taken", F.col("passes") * F.col("size") + F.col("rest"))
+        placed.withColumn("passes", whole + once_more.cast("long"))
+        .withColumn("taken", F.col("passes") * F.col("size"))
         .withColumn("first_time", F.when(F.col("taken") > 0, _time_of_pass(F.lit(1))))
         .drop("_source")
     )
@@ -107,30 +107,17 @@ def _time_of_pass(number: Column) -> Column:
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The training mix: rows of ``docs`` in training order, repeated or left out as the targets ask.
 
-    Returns the columns of ``docs``. A document taken twice is there twice. The one
-    cut at its source's target keeps its first words, joined by one space, and its
-    ``n_chars``, if there is such a column, is the length of what is left. Documents
-    without words have no weight and are left out. Null sources are one source.
+    Returns the columns of ``docs``. A document taken twice is there twice, always with
+    its whole text. Documents without words have no weight and are left out. Null sources are one source.
     Repeated rows are mixed one by one. An empty table gives an empty mix.
     """
-    text = F.col(f"_row.`{text_col}`")
     rows = docs.select(
         F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"), F.col(source_col).alias("_from")
     )
-    planned = plan_mix(rows, word_count(text), ["_id", "_text"], "_from").where("taken > 0")
-    last = F.col("passes") + F.when(F.col("rest") > 0, 1).otherwise(0)
-    passes = planned.withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), last)))
-    cut = (F.col("_pass") > F.col("passes")) & (F.col("rest") < F.col("size"))
-    head = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)), 1, F.col("rest").cast("int")), " ")
-    kept = F.when(cut, head).otherwise(text)
-    ordered = passes.select(
-        F.col("_row").withField(f"`{text_col}`", kept).alias("_row"), cut.alias("_cut"), _time_of_pass(F.col("_pass")).alias("_time"), "_id", "_text"
-    ).orderBy("_time", "_id", "_text")
-    columns = {c: F.col(f"_row.`{c}`") for c in docs.columns}
-    if "n_chars" in columns:
-        length = F.char_length(columns[text_col]).cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("_cut"), length).otherwise(columns["n_chars"])
-    return ordered.select(*[column.alias(c) for c, column in columns.items()])
+    planned = plan_mix(rows, word_count(F.col(f"_row.`{text_col}`")), ["_id", "_text"], "_from").where("taken > 0")
+    passes = planned.withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.col("passes"))))
+    ordered = passes.select("_row", _time_of_pass(F.col("_pass")).alias("_time"), "_id", "_text").orderBy("_time", "_id", "_text")
+    return ordered.select(*[F.col(f"_row.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,20 +105,26 @@ def test_permutation_is_one_to_one(total):
 def test_mix_reaches_targets(docs, rows):
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     got = mixing.plan_mix(docs.select("doc_id", "source", "text"), size, ["doc_id"]).collect()
-    taken, targets = Counter(), {}
+    taken, targets, widest = Counter(), {}, Counter()
     for r in got:
+        widest[r["source"]] = max(widest[r["source"]], r["size"])
         taken[r["source"]] += r["taken"]
         targets[r["source"]] = r["target"]
-        assert 0 <= r["taken"] <= 3 * r["size"]
-    assert all(abs(taken[s] - t) <= 1 for s, t in targets.items())
+        assert r["taken"] in [n * r["size"] for n in range(4)]
+    # Documents are taken whole, so half of the one that crosses the target may be missing or too much.
+    assert all(abs(taken[s] - t) <= widest[s] / 2 for s, t in targets.items())
     assert sum(targets.values()) == pytest.approx(sum(len(r[1] or "") for r in rows))
 
 
 def test_mixed_documents_keep_columns_and_words(docs, rows):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
-    words = sum(len(words_of(r["text"])) for r in mixed.collect())
-    assert abs(words - sum(len(words_of(r[1])) for r in rows)) <= 5
+    copies = Counter(tuple(r) for r in mixed.collect())
+    assert set(copies) <= set(rows) and max(copies.values()) <= 3
+    size = {s: sum(len(words_of(r[1])) for r in rows if r[3] == s) for s in {r[3] for r in rows}}
+    widest = max(len(words_of(r[1])) for r in rows)
+    total = sum(n * len(words_of(r[1])) for r, n in copies.items())
+    assert abs(total - sum(size.values())) <= len(size) * widest / 2
 
 
 def test_training_time_inverts_the_demand(spark):
