@@ -1,7 +1,8 @@
 """A corpus pipeline: from raw documents to shuffled shards of a training mix.
 
 Each stage takes (spark, docs, folder) and returns the documents for the next one;
-``folder`` holds the other tables. All but the last keep the columns of ``documents``.
+``folder`` holds the other tables. All but the last keep the columns of ``documents``. Null ids and sources
+are allowed, repeated rows are judged alike, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,11 +14,10 @@ from sightline import workspace
 from sightline.llm import decontamination, language, mixing, near_duplicates, sharding
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+def keep_clear_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents of which one language makes up half or more; null texts and those without a letter have none."""
     labelled = docs.select("lang", F.col("text").cast("binary").alias("text"))
-    found = language.identify_languages(docs, labelled, docs.columns)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return language.keep_languages(docs, labelled)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_clear_languages),
     ("near_duplicates", keep_one_of_near_duplicates),
     ("decontamination", drop_benchmark_documents),
     ("mixing", mix_sources),
