@@ -1,8 +1,8 @@
 """Streams that keep state across micro-batches.
 
-* Running totals per vid: ``applyInPandasWithState`` keeps, per vid, its
-  sighting count and the set of cameras that saw it (bounded by the number
-  of cameras), and emits the vid's updated totals after every batch.
+* Running totals per vid: streaming aggregates keep, per vid, its sighting
+  count and the set of cameras that saw it (bounded by the number of
+  cameras), and emit the updated totals of each batch's vids.
 * First sighting per vid: a streaming ``min`` over (capture_ts, camera_id)
   in update mode; the state store holds one small row per vid and a row is
   emitted only when a vid is new or seen earlier than before.
@@ -18,41 +18,22 @@ doubling counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sightline.operators import messages as M
 
 TOTALS_SCHEMA = "vid STRING, sightings BIGINT, cameras BIGINT"
-TOTALS_STATE_SCHEMA = "sightings BIGINT, cameras ARRAY<STRING>"
 WINDOW_SCHEMA = "camera_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, sightings BIGINT"
 AHEAD_SCHEMA = "vid STRING, camera_id STRING, capture_ts TIMESTAMP, timestamp TIMESTAMP"
 
 
-def _update_totals(
-    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    (vid,) = key
-    sightings, cameras = (state.get if state.exists else (0, []))
-    seen = set(cameras)
-    for pdf in batches:
-        sightings += len(pdf)
-        seen.update(pdf["camera_id"].unique().tolist())
-    cams = sorted(seen)
-    state.update((sightings, cams))
-    yield pd.DataFrame({"vid": [vid], "sightings": [sightings], "cameras": [len(cams)]})
-
-
 def running_vid_totals(records: DataFrame) -> DataFrame:
-    """Streaming DataFrame of each vid's updated totals after every batch."""
+    """Streaming DataFrame of each vid's updated totals after every batch, for update mode."""
     s = M.all_sightings(records, ["vid", "camera_id"], dedupe=False)
-    return s.groupBy("vid").applyInPandasWithState(
-        _update_totals, TOTALS_SCHEMA, TOTALS_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    return s.groupBy("vid").agg(
+        F.count(F.lit(1)).alias("sightings"), F.size(F.collect_set("camera_id")).cast("long").alias("cameras")
     )
 
 
