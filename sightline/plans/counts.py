@@ -145,21 +145,19 @@ def top_vids_per_camera(spark: SparkSession, folder: str, k: int = 10, salts: in
 
 
 def heavy_hitter_vids(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:
-    """Vids with at least ``support`` of all sightings, with their sighting counts.
+    """Vids with at least ``support`` of all sightings, with an estimate of their sightings.
 
-    One pass over the sightings: a spillable hash aggregate with map-side
-    combine, written once; the total and the filter read the written counts.
-    The estimates are exact counts.
+    Each task keeps a sketch of frequent items with room for ``20 / support`` counters, however many vids there
+    are; only the sketches are merged. Estimates are never too low, and too high by at most about a tenth
+    of ``support`` of all sightings.
     """
-    recs = T.capture_records(spark, folder)
-    counts = workspace.materialize(
-        C.count_sightings(M.all_sightings(recs, ["vid"]), ["vid"]),
-        workspace.new_run_dir(spark, "heavy_hitter_vids"),
-    )
-    total = counts.agg(F.sum("sightings")).first()[0] or 0
-    return counts.where(F.col("sightings") >= F.lit(support) * total).select(
-        "vid", F.col("sightings").alias("sightings_estimate")
-    )
+    sightings = M.all_sightings(T.capture_records(spark, folder), ["vid"])
+    # Fewer than 2 / support vids can reach the bound.
+    sketch = F.expr(f"approx_top_k(vid, {int(2 / support)}, {int(20 / support)})")
+    found = sightings.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top"))
+    return found.select("total", F.inline("top").alias("vid", "sightings_estimate")).where(
+        F.col("sightings_estimate") >= F.lit(support) * F.col("total")
+    ).select("vid", "sightings_estimate")
 
 
 def retry_free_daily_counts(spark: SparkSession, folder: str, block: int = O.DEFAULT_BLOCK) -> DataFrame:
