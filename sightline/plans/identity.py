@@ -131,9 +131,14 @@ def companion_pairs(spark: SparkSession, folder: str, min_records: int = 2) -> D
     its signature, a vid on several faces gets -1. Two vids are linked by the
     record unless both sit on the same single face, so the pairs come from one
     pass over the record's sorted vids, without comparing faces pairwise.
+
+    Records with fewer than two faces that list vids link nothing and leave before the first
+    exchange. The pairs, by far the most rows, cross one exchange only: a pair's cameras are kept as a set.
     """
     recs = T.capture_records(spark, folder)
     msgs = M.with_face_vids(M.ok_messages(recs, POSITION))
+    listing = F.filter(F.col("face_vids"), lambda f: f.isNotNull() & (F.size(f) > 0))
+    msgs = _pin(msgs, [*POSITION, "camera_id"], F.col("face_vids"), "face_vids").where(F.size(listing) > 1)
     compact = M.distinct_positions(msgs, ["camera_id", "face_vids"])
     keep = [*POSITION, "camera_id"]
     occ = F.array_distinct(
@@ -171,6 +176,6 @@ def companion_pairs(spark: SparkSession, folder: str, min_records: int = 2) -> D
     )
     exploded = df.select("camera_id", F.explode(pairs).alias("_p"))
     agg = exploded.groupBy(F.col("_p.vid_a").alias("vid_a"), F.col("_p.vid_b").alias("vid_b")).agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("camera_id").alias("cameras")
+        F.count(F.lit(1)).alias("records"), F.size(F.collect_set("camera_id")).cast("bigint").alias("cameras")
     )
     return agg.where(F.col("records") >= min_records)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from sightline.plans import counts as PC
+from sightline.plans import identity as PI
 from sightline.plans import messages as PM
 from sightline.plans import positions as PP
 from tests.conftest import data_dir
@@ -51,3 +52,9 @@ def test_position_plans_never_read_payloads(spark, job):
 def test_status_plan_has_no_python(spark):
     plan = executed(PM.message_status(spark, data_dir("sf0.001")))
     assert "Python" not in plan
+
+
+def test_companion_pairs_cross_one_exchange(spark):
+    plan = executed(PI.companion_pairs(spark, data_dir("sf0.001")))
+    # One exchange to drop landed copies, one for the pairs.
+    assert plan.count("Exchange hashpartitioning") == 2
