@@ -58,3 +58,10 @@ def test_companion_pairs_cross_one_exchange(spark):
     plan = executed(PI.companion_pairs(spark, data_dir("sf0.001")))
     # One exchange to drop landed copies, one for the pairs.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_approximate_counts_hold_no_full_size_sketch_per_group(spark):
+    plan = executed(PC.approx_distinct_vids_per_camera_day(spark, data_dir("sf0.001")))
+    # This aggregate sorts once a task meets many groups; the other one holds a fixed-size buffer for each.
+    groups = [line for line in plan.splitlines() if "vid" in line and "Aggregate(keys=[camera_id" in line]
+    assert groups and all("ObjectHashAggregate" in line for line in groups)
