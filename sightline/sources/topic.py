@@ -71,10 +71,13 @@ def kafka_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def landed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed record files as a stream; ``files_per_trigger`` files form one micro-batch."""
+def landed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1, more_columns: str = "") -> DataFrame:
+    """Landed record files as a stream; ``files_per_trigger`` files form one micro-batch.
+
+    ``more_columns`` declares further columns of the files, as in a schema.
+    """
     return (
-        spark.readStream.schema(RECORDS_SCHEMA)
+        spark.readStream.schema(", ".join(filter(None, [RECORDS_SCHEMA, more_columns])))
         .option("maxFilesPerTrigger", str(files_per_trigger))
         .parquet(path)
     )

@@ -14,6 +14,13 @@ failure overwrites what it wrote before instead of adding to it; together
 with the checkpoint this gives exactly-once results. The offsets are written
 last: a batch whose offsets are present is complete, and the position to
 resume at is the largest ``until_offset`` per partition.
+
+A job that catches up would spend most of its time on starting small
+micro-batches. Records may therefore carry a column ``batch_id``, the
+rate-capped batch they belong to. A micro-batch can then hold many of these:
+counts restart in each, and its counts and offset ranges carry its id. They
+are written under ``micro_batch=N``, and a replayed micro-batch replaces all of
+its batches. Diagnostics name single records and stay together per micro-batch.
 """
 
 from __future__ import annotations
@@ -41,8 +48,8 @@ class CountingJob:
 
     ``usable_only`` leaves out sightings whose capture time gives no day.
     ``diagnostics`` names extra per-batch outputs: ``faces_without_vids``
-    and ``face_counts``. ``after_batch`` is called with the batch id once
-    the batch is fully written (used to stop or fail a run on purpose).
+    and ``face_counts``. ``after_batch`` is called with the micro-batch's id once
+    it is fully written (used to stop or fail a run on purpose).
     """
 
     output: str
@@ -58,18 +65,21 @@ class CountingJob:
         self._fields = [k for k in self.key if k != "vid"]
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.output}/{name}/batch_id={batch_id}")
+        folder = "micro_batch" if "batch_id" in df.columns else "batch_id"
+        df.write.mode("overwrite").parquet(f"{self.output}/{name}/{folder}={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("key", "value", *POSITION, "timestamp")
+        capped = [c for c in batch.columns if c == "batch_id"]
+        records = batch.select("key", "value", *POSITION, "timestamp", *capped)
         classified = M.with_fields(
-            M.classify_records(records, [*POSITION, "timestamp", "key", "value"]), self.zone
+            M.classify_records(records, [*POSITION, "timestamp", "key", "value", *capped]), self.zone
         ).persist()
         try:
             ok = classified.where(F.col("status") == P.OK)
             counted = ok.where(F.col("capture_seconds").isNotNull()) if self.usable_only else ok
-            compact = M.distinct_positions(M.with_all_vids(counted), [*self._fields, "vids"])
-            counts = C.count_sightings(M.explode_vids(compact, self._fields), self.key)
+            fields = [*capped, *self._fields]
+            compact = M.distinct_positions(M.with_all_vids(counted), [*fields, "vids"])
+            counts = C.count_sightings(M.explode_vids(compact, fields), [*capped, *self.key])
             self._write(counts, "counts", batch_id)
 
             reason = F.when(F.col("status") == P.MALFORMED, F.lit("malformed")).when(
@@ -99,8 +109,8 @@ class CountingJob:
                 self._write(fc.distinct(), "face_counts", batch_id)
 
             ranges = (
-                classified.select(*POSITION).distinct()
-                .groupBy("topic", "partition")
+                classified.select(*POSITION, *capped).distinct()
+                .groupBy(*capped, "topic", "partition")
                 .agg(
                     F.min("offset").alias("from_offset"),
                     (F.max("offset") + 1).alias("until_offset"),
@@ -127,7 +137,7 @@ class CountingJob:
 
 
 def read_output(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
-    """Read a per-batch output of a job; ``batch_id`` comes from the folder names."""
+    """Read a per-batch output of a job; ``batch_id`` comes from the files or from the folder names."""
     return spark.read.schema(schema).parquet(f"{output}/{name}")
 
 

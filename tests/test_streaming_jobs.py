@@ -40,6 +40,21 @@ def test_counting_job_replays_and_copies(spark):
     assert sorted(q.collect()) == sorted(want_q.collect())
 
 
+def test_counting_job_keeps_the_batches_of_one_micro_batch_apart(spark):
+    folder = data_dir("odd")
+    job = counting.daily_job(workspace.new_run_dir(spark, "capped_test"))
+    parts = [b.withColumn("batch_id", F.lit(i).cast("bigint")) for i, b in enumerate(batches(spark, folder))]
+    for _ in range(2):  # the second time is a replay
+        job.process(parts[0].union(parts[1]), 0)
+        job.process(parts[2], 1)
+    alone = counting.daily_job(workspace.new_run_dir(spark, "capped_test"))
+    for i, b in enumerate(batches(spark, folder)):
+        alone.process(b, i)
+    assert sorted(counting.read_counts(spark, job).collect()) == sorted(counting.read_counts(spark, alone).collect())
+    ranges = [sorted(counting.read_offsets(spark, j.output).collect()) for j in (job, alone)]
+    assert ranges[0] == ranges[1]
+
+
 def test_landing_job_each_position_once(spark):
     folder = data_dir("odd")
     job = landing.LandingJob(workspace.new_run_dir(spark, "landing_test"))
