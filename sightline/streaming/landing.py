@@ -66,6 +66,7 @@ class LandingJob:
                 fresh = env.join(earlier, POSITION, "left_anti")
             (
                 fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .hint("rebalance", "record_date")  # few files per day
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("record_date", "batch_id")
