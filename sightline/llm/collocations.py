@@ -23,7 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline import workspace
@@ -32,6 +32,10 @@ from sightline.llm import words
 LONGEST = 4
 SHARDS = 2
 SLOT_BITS = 23
+# Counts travel by so many bits of a hash. Phrases that share them can only reach the threshold too early.
+KEY_BITS = 40
+# The last scan needs one bit for each place, so its table can have more of them.
+NAMED_BITS = 26
 STORED_BYTES = 64 << 10
 ROW_GROUP_BYTES = 8 << 20
 CHUNK_BYTES = 2 << 20
@@ -112,13 +116,19 @@ def _count_due(single: np.ndarray, starts: int, reached: np.ndarray, scan: int,
             hashes, whole = _longer(hashes, single, length), known[:-1] & known[1:]
         found = hashes[:starts][due[:starts]]
         if len(found):
-            keys, count = np.unique((found & ~_U(3)) | _U(length - 1), return_counts=True)
+            keys, count = np.unique(((found >> _U(64 - KEY_BITS)) & ~_U(3)) | _U(length - 1), return_counts=True)
             yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "count": pa.array(count.astype(np.int64))})
         if len(hashes) < 2 or not whole.any():
             return
 
 
-def _count_reached(lang: str, pieces: list[bytes], reached: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _is_named(named: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bits that ``_named`` returned hold each phrase."""
+    place = hashes >> _U(64 - NAMED_BITS)
+    return (named[(place >> _U(3)).astype(np.int64)] >> (place & _U(7)).astype(np.uint8)) & 1 != 0
+
+
+def _count_named(lang: str, pieces: list[bytes], table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts of all phrases that the table names, and the number of words as a phrase of length 0."""
     tokens, single = _word_hashes(lang, pieces)
     hashes, named = single, single != 0
@@ -137,7 +147,7 @@ def _count_reached(lang: str, pieces: list[bytes], reached: np.ndarray) -> Itera
             if len(hashes) < 2:
                 return
             hashes, named = _longer(hashes, single, length), named[:-1] & named[1:]
-        named = named & (reached[_slots(hashes)] != 0)
+        named = named & _is_named(table, hashes)
         places = np.flatnonzero(named)
         if not len(places):
             return
@@ -145,23 +155,55 @@ def _count_reached(lang: str, pieces: list[bytes], reached: np.ndarray) -> Itera
         yield rows(length, [b" ".join(tokens[i : i + length]) for i in places[at].tolist()], count)
 
 
-def _mark(reached: np.ndarray, new: DataFrame, scan: int) -> None:
-    """Set the bit of this scan at the place of every new phrase, from one bitmap of SLOT_BITS bits."""
-    slot = F.shiftrightunsigned("key", 64 - SLOT_BITS) + 1
-    bitmaps = new.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+def _bitmaps(keys: DataFrame, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of all keys in a table of 2 to the power of ``size`` bits: its parts that hold any, as first byte and bytes."""
+    place = F.shiftrightunsigned("key", KEY_BITS - size) + 1
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
     for row in bitmaps.toLocalIterator():
-        bits = np.unpackbits(np.frombuffer(bytes(row["bits"]), np.uint8), bitorder="little")
-        start = (row["bucket"] - 1) * len(bits)
-        reached[start : start + len(bits)] |= bits.astype(np.uint32) << np.uint32(scan)
+        part = np.frombuffer(bytes(row["bits"]), np.uint8)[: 1 << (size - 3)]
+        yield (row["bucket"] - 1) * len(part), part
+
+
+def _mark(reached: np.ndarray, new: DataFrame, scan: int) -> None:
+    """Set the bit of this scan at the place of every new phrase."""
+    for first, part in _bitmaps(new, SLOT_BITS):
+        bits = np.unpackbits(part, bitorder="little")
+        reached[8 * first : 8 * first + len(bits)] |= bits.astype(np.uint32) << np.uint32(scan)
+
+
+def _named(keys: DataFrame) -> np.ndarray:
+    """One bit for each place of the table that the last scan uses."""
+    named = np.zeros(1 << (NAMED_BITS - 3), np.uint8)
+    for first, part in _bitmaps(keys, NAMED_BITS):
+        named[first : first + len(part)] = part
+    return named
+
+
+def _with_earlier(found: DataFrame, earlier: DataFrame | None, threshold: int, shards: int) -> DataFrame:
+    """Counts by key of this scan (``c0``) and of those before it in the cycle (``c1`` and on).
+
+    ``earlier`` is the same table of the scan before. Only keys that are still below the threshold
+    are taken from it, so each count is exchanged once a scan and no longer than it matters.
+    """
+    ages = [f"c{age}" for age in range(shards)]
+    rows = found.select("key", F.col("count").alias("c0"), *[F.lit(0).cast("long").alias(c) for c in ages[1:]])
+    if earlier is not None and shards > 1:
+        open_keys = earlier.where((_total(shards) < threshold) & (F.greatest(F.lit(0), *ages[:-1]) > 0))
+        rows = rows.union(open_keys.select("key", F.lit(0).cast("long"), *ages[:-1]))
+    return rows.groupBy("key").agg(*[F.sum(c).alias(c) for c in ages])
+
+
+def _total(shards: int) -> Column:
+    return reduce(Column.__add__, [F.col(f"c{age}") for age in range(shards)])
 
 
 def _find_reached(corpus: DataFrame, threshold: int, shards: int, run: str) -> np.ndarray:
-    """Scan the shards in a cycle until no phrase is incomplete; returns the table of phrases that reached the threshold."""
+    """Scan the shards in a cycle until no phrase is incomplete; returns the bits of all that reached the threshold."""
     context = corpus.sparkSession.sparkContext
     reached = np.zeros(1 << SLOT_BITS, np.uint32)
-    counts: list[DataFrame] = []
+    counts: DataFrame | None = None
     new: list[DataFrame] = []
     scan, last_reached = 0, 0
     # A phrase that reached the threshold in scan s can start longer ones, which count until scan s + shards.
@@ -175,10 +217,9 @@ def _find_reached(corpus: DataFrame, threshold: int, shards: int, run: str) -> n
                     yield from _count_due(part, SCAN_WORDS, known.value, scan, shards)
 
         found = corpus.where(F.col("shard") == scan % shards).select("hashes").mapInArrow(count, "key long, count long")
-        counts.append(workspace.materialize(found.groupBy("key").agg(F.sum("count").alias("count")), f"{run}/counts-{scan}"))
+        counts = workspace.materialize(_with_earlier(found, counts, threshold, shards), f"{run}/counts-{scan}", "zstd")
         known.destroy()
-        cycle = reduce(DataFrame.union, counts[-shards:])
-        frequent = cycle.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= threshold).select("key")
+        frequent = counts.where(_total(shards) >= threshold).select("key")
         if new:
             frequent = frequent.join(reduce(DataFrame.union, new), "key", "left_anti")
         new.append(workspace.materialize(frequent, f"{run}/reached-{scan}"))
@@ -186,7 +227,7 @@ def _find_reached(corpus: DataFrame, threshold: int, shards: int, run: str) -> n
             last_reached = scan
         _mark(reached, new[-1], scan)
         scan += 1
-    return reached
+    return _named(reduce(DataFrame.union, new))
 
 
 def frequent_phrases(
@@ -207,13 +248,14 @@ def frequent_phrases(
     shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
     # Row groups are read whole, so small ones keep the memory of a task small.
     stored = rows.mapInArrow(_stored, "hashes binary").withColumn("shard", shard)
-    stored.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{run}/shards")
+    options = {"parquet.block.size": ROW_GROUP_BYTES, "compression": "zstd"}
+    stored.write.mode("errorifexists").options(**options).parquet(f"{run}/shards")
     corpus = docs.sparkSession.read.schema("hashes binary, shard int").parquet(f"{run}/shards")
     known = docs.sparkSession.sparkContext.broadcast(_find_reached(corpus, threshold, shards, run))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, pieces in _chunks(batches, CHUNK_BYTES):
-            yield from _count_reached(lang, pieces, known.value)
+            yield from _count_named(lang, pieces, known.value)
 
     counted = rows.mapInArrow(count, "lang string, length int, phrase string, count long")
     counted = counted.groupBy("lang", "length", "phrase").agg(F.sum("count").alias("count"))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from sightline.llm import collocations
@@ -81,3 +82,22 @@ def test_large_counts_are_scored_exactly(spark):
 
 def test_empty_table_has_no_phrases(spark):
     assert mined(spark, [], 2, 5) == []
+
+
+def test_only_open_counts_travel_on(spark):
+    """A count leaves once its phrase reached the threshold or once it is a whole cycle old."""
+    found = spark.createDataFrame([(1, 2), (1, 3), (2, 4)], "key long, count long")
+    earlier = spark.createDataFrame(
+        [(1, 1, 0, 0), (3, 5, 5, 0), (4, 0, 1, 0), (5, 0, 0, 9), (6, 2, 0, 1)], "key long, c0 long, c1 long, c2 long"
+    )
+    rows = collocations._with_earlier(found, earlier, 10, 3).collect()
+    assert sorted(map(tuple, rows)) == [(1, 5, 1, 0), (2, 4, 0, 0), (4, 0, 0, 1), (6, 0, 2, 0)]
+
+
+def test_last_scan_counts_few_phrases_below_the_threshold(spark):
+    """Of phrases that did not reach the threshold, hardly any shares a place with one that did."""
+    hashes = collocations.words.mix(np.arange(1, 400_001, dtype=np.uint64))
+    keys = (hashes[:200_000] >> np.uint64(64 - collocations.KEY_BITS)).astype(np.int64)
+    table = collocations._named(spark.createDataFrame([(k,) for k in keys.tolist()], "key long"))
+    found = collocations._is_named(table, hashes)
+    assert found[:200_000].all() and found[200_000:].mean() < 0.005
