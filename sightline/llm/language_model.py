@@ -19,6 +19,7 @@ all others are looked up with a join.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -51,47 +52,64 @@ class Model:
     weights: np.ndarray
     bias: np.ndarray
 
-    def log_probabilities(self, features: np.ndarray) -> np.ndarray:
-        scores = self.bias + self.weights[features[0]]
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """The class scores of each token, not normalised.
+
+        No round moves a weight by more than 1, so exponentials of the scores fit into single precision.
+        """
+        scores = self.bias + np.take(self.weights, features[0], axis=0)
         for rows in features[1:]:
-            scores += self.weights[rows]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+            scores += np.take(self.weights, rows, axis=0)
+        return scores
+
+
+def _endings(own: list[bytes]) -> np.ndarray:
+    """The last two bytes of each word as one number; a word of one byte has a space before it."""
+    text = np.frombuffer(b" " + b" ".join(own), np.uint8)
+    last = np.cumsum(np.fromiter(map(len, own), np.int64, len(own)) + 1) - 1
+    return text[last - 1].astype(np.int64) << 8 | text[last]
 
 
 def token_blocks(texts: Iterator[bytes | None], classes: dict[bytes, int]) -> Iterator[tuple]:
     """Blocks of whole texts: word hashes, classes, feature rows and text number of all tokens."""
-    hashes, kinds, owners, filled = [], [], [], 0
+    class_of = np.full(1 << 16, OTHER)
+    for ending, number in classes.items():
+        class_of[int.from_bytes(ending.rjust(2))] = number
 
-    def block() -> tuple:
-        word, kind, owner = np.concatenate(hashes), np.concatenate(kinds), np.concatenate(owners)
+    def block(own: list[bytes], sizes: list[int], first: int) -> tuple:
+        # Three places without a word keep the texts of a block apart.
+        widths = np.array(sizes) + 4
+        ends = np.cumsum(widths) - 1
+        plain = np.ones(ends[-1] + 1, bool)
+        plain[ends] = False
+        for k in range(3):
+            plain[ends - widths + 1 + k] = False
+        word, kind = np.zeros(len(plain), _U), np.full(len(plain), -1)
+        word[plain], kind[plain] = words.hashes(own), class_of[_endings(own)]
+        word[ends], kind[ends] = _END_WORD, END
         before = [np.concatenate((np.zeros(k, _U), word[:-k])) for k in (1, 2, 3)]
         mixed = (before[0], words.mix(before[0]) + before[1], words.mix(before[1] + _U(7)), words.mix(before[2] + _U(11)))
         real = kind >= 0
         rows = np.stack([(words.mix(x) % _U(ROWS)).astype(np.int64)[real] for x in mixed])
-        return word[real], kind[real], rows, owner[real]
+        return word[real], kind[real], rows, np.repeat(np.arange(first, first + len(sizes)), widths)[real]
 
-    for number, text in enumerate(texts):
-        own = (text or b"").lower().split()
-        # Three places without a word keep the texts of a block apart.
-        hashes.append(np.concatenate((np.zeros(3, _U), words.hashes(own), [_END_WORD])))
-        kind = np.fromiter((classes.get(w[-2:], OTHER) for w in own), np.int64, len(own))
-        kinds.append(np.concatenate(([-1, -1, -1], kind, [END])))
-        owners.append(np.full(len(own) + 4, number))
-        filled += len(own) + 4
-        if filled >= BLOCK_TOKENS:
-            yield block()
-            hashes, kinds, owners, filled = [], [], [], 0
-    if filled:
-        yield block()
+    own, sizes, first = [], [], 0
+    for text in texts:
+        found = (text or b"").lower().split()
+        own += found
+        sizes.append(len(found))
+        if len(own) + 4 * len(sizes) >= BLOCK_TOKENS:
+            yield block(own, sizes, first)
+            own, sizes, first = [], [], first + len(sizes)
+    if sizes:
+        yield block(own, sizes, first)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        seen: dict[bytes, int] = {}
+        seen: Counter[bytes] = Counter()
         for text in batch.column("text"):
-            for word in (text.as_py() or b"").lower().split():
-                seen[word] = seen.get(word, 0) + 1
+            seen.update((text.as_py() or b"").lower().split())
         columns = [pa.array(words.hashes(list(seen)).view(np.int64)), pa.array([w[-2:] for w in seen], pa.binary()), pa.array(seen.values(), pa.int64())]
         columns = [c if len(seen) else c.cast(k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, names=["word", "ending", "n"])
@@ -99,15 +117,18 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _gradient_batches(model: Model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, expected = np.zeros((ROWS, CLASSES)), np.zeros((ROWS, CLASSES))
+        seen, expected = np.zeros((ROWS, CLASSES)), np.zeros((CLASSES, ROWS))
         for batch in batches:
             for _, kind, features, _ in token_blocks((t.as_py() for t in batch.column("text")), model.classes):
-                likely = np.exp(model.log_probabilities(features))
+                likely = np.exp(model.scores(features))
+                likely /= likely.sum(axis=1, keepdims=True)
+                # One row a class, as sums over adjacent values are several times faster.
+                by_class = likely.T.astype(float, order="C")
                 for rows in features:
                     seen += np.bincount(rows * CLASSES + kind, minlength=ROWS * CLASSES).reshape(ROWS, CLASSES)
                     for k in range(CLASSES):
-                        expected[:, k] += np.bincount(rows, likely[:, k], ROWS)
-        both = np.concatenate((seen, expected), axis=1).astype(np.float32).reshape(_CHUNK, -1)
+                        expected[k] += np.bincount(rows, by_class[k], ROWS)
+        both = np.concatenate((seen, expected.T), axis=1).astype(np.float32).reshape(_CHUNK, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(_CHUNK), pa.int32()), pa.array(list(both), pa.list_(pa.float32()))], names=["chunk", "sums"])
 
     return run
@@ -143,7 +164,8 @@ def _score_batches(model: Model, shared: object, class_mass: np.ndarray) -> Call
             rare: list = [[] for _ in range(size)]
             for word, kind, features, owner in token_blocks((t.as_py() for t in batch.column("text")), model.classes):
                 by_text = lambda values: np.bincount(owner, values, size)
-                chosen = np.take_along_axis(model.log_probabilities(features), kind[:, None], axis=1)[:, 0] / np.log(10)
+                scores = model.scores(features)
+                chosen = (scores[np.arange(len(kind)), kind] - np.log(np.exp(scores).sum(axis=1))) / np.log(10)
                 # The end of a text is alone in its class.
                 score += by_text(chosen - np.where(kind == END, 0, class_mass[kind]))
                 tokens += np.bincount(owner, minlength=size)
@@ -170,6 +192,16 @@ def _split(owner: np.ndarray, values: np.ndarray) -> tuple[list[int], list[np.nd
     return owner[np.concatenate(([0], cuts))].tolist(), np.split(values, cuts)
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The rows of ``counts(word, n)`` with the largest counts, FREQUENT_WORDS at most; equal counts stay together.
+
+    Only the number of words of each count is collected, so that no partition sends all its words to be sorted.
+    """
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    too_many = max(sizes["n"][sizes["words"].cumsum() > FREQUENT_WORDS], default=0)
+    return counts.where(F.col("n") > int(too_many)).select("word", "n")
+
+
 def score_texts(docs: DataFrame, training: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of each text: ``id, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -198,10 +230,10 @@ def score_texts(docs: DataFrame, training: DataFrame, work_dir: str, id_col: str
     classes = {bytes(row["ending"]): i for i, row in enumerate(top)}
     model = train(learned.select("text", F.pmod(F.xxhash64("id"), F.lit(ROUNDS)).alias("fold")), classes, tokens)
 
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").toPandas()
-    order = np.argsort(frequent["word"].to_numpy(np.int64).view(_U))
-    known = frequent["word"].to_numpy(np.int64).view(_U)[order]
-    shared = spark.sparkContext.broadcast((known, np.log10(frequent["n"].to_numpy(float)[order] + 1)))
+    frequent = frequent_words(counts).toArrow()
+    known = frequent["word"].to_numpy().view(_U)
+    order = np.argsort(known)
+    shared = spark.sparkContext.broadcast((known[order], np.log10(frequent["n"].to_numpy()[order] + 1)))
     rows = pick(docs).withColumn("id", F.struct("id", F.monotonically_increasing_id().alias("row")))
     scored = workspace.materialize(
         rows.mapInArrow(

@@ -197,6 +197,34 @@ def test_language_model(docs, rows, work):
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
 
 
+def test_language_model_tokens(monkeypatch):
+    """Invented texts: classes follow the last two bytes of a word, and no text looks back into the one before it."""
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 12)
+    texts = [b"Singing a song", None, b"", b"a", "é ring  a\n".encode(), b"thing " * 20]
+    classes = {b"ng": 0, b"a": 1, "é".encode(): 2}
+    blocks = list(language_model.token_blocks(iter(texts), classes))
+    assert len(blocks) > 2
+    word, kind, features, owner = (np.concatenate(part, axis=-1) for part in zip(*blocks))
+    own = [(i, w) for i, t in enumerate(texts) for w in [*(t or b"").lower().split(), None]]
+    assert owner.tolist() == [i for i, _ in own]
+    assert kind.tolist() == [language_model.END if w is None else classes.get(w[-2:], language_model.OTHER) for _, w in own]
+    assert len({(w, h) for (_, w), h in zip(own, word.tolist())}) == len({w for _, w in own}) == len(set(word.tolist()))
+    firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+    assert (features[:, firsts] == features[:, :1]).all()
+
+
+def test_frequent_words_are_bounded(spark, docs, work, monkeypatch):
+    counts = spark.createDataFrame([(i, n) for i, n in enumerate([9, 7, 7, 5, 5, 5, 1])], "word long, n long")
+    for most, found in ((0, 0), (2, 1), (5, 3), (6, 6), (7, 7)):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", most)
+        assert sorted(r["word"] for r in language_model.frequent_words(counts).collect()) == list(range(found))
+    scores = []
+    for most in (50, 1 << 18):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", most)
+        scores.append(sorted(language_model.score_texts(docs, docs, f"{work}/{most}").collect()))
+    assert all(a[:4] == b[:4] and a[4:] == pytest.approx(b[4:]) for a, b in zip(*scores, strict=True))
+
+
 def test_quality(spark, work):
     rng = random.Random(8)
     good = [prose(rng, 200) + "." for _ in range(40)]
